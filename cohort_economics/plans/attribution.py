@@ -36,14 +36,16 @@ def session_signup_rows(sessions: DataFrame) -> DataFrame:
 def choose_signups(sessions: DataFrame, attribution: DataFrame,
                    countries: Sequence[str] = ("US",), pool_au_google: bool = False,
                    channels: Sequence[str] | None = None, with_halo: bool = False,
-                   session_halo: float | None = None) -> DataFrame:
+                   session_halo: float | None = None,
+                   month_range: tuple | None = None) -> DataFrame:
     """One signup per guest from the two sources.
 
     Session candidates (rank-1, US, 'Apple_Brand') beat attribution candidates. Among
     sessions the earliest day then lowest session key wins; among attribution rows the
     earliest signup date, then the lowest channel, then the lowest platform (NULL last).
     ``channels`` optionally restricts attribution rows to a channel list; ``with_halo``
-    carries the attribution halo (session signups get ``session_halo``).
+    carries the attribution halo (session signups get ``session_halo``); ``month_range``
+    keeps candidates whose signup month lies in the inclusive range.
     """
     sess = (sessions
             .where((F.col("paid_rank") == 1) & F.col("driver_id").isNotNull()
@@ -57,6 +59,9 @@ def choose_signups(sessions: DataFrame, attribution: DataFrame,
                     "platform",
                     F.lit("US").alias("country"),
                     F.lit(session_halo).cast("double").alias("paid_halo")))
+    if month_range is not None:
+        lo, hi = F.lit(month_range[0]), F.lit(month_range[1])
+        sess = sess.where(first_of_month("signup_date").between(lo, hi))
     country = norm_country("country")
     channel = F.col("channel_lvl_5")
     if pool_au_google:
@@ -64,6 +69,8 @@ def choose_signups(sessions: DataFrame, attribution: DataFrame,
     attr = attribution.where(country.isin(*countries) & (F.col("channel_lvl_5") != C.UNATTRIBUTED_CHANNEL))
     if channels is not None:
         attr = attr.where(F.col("channel_lvl_5").isin(*channels))
+    if month_range is not None:
+        attr = attr.where(F.col("signup_month").between(F.lit(month_range[0]), F.lit(month_range[1])))
     attr = attr.select("driver_id",
                        F.lit(1).alias("prio"),
                        "signup_date",
@@ -84,6 +91,19 @@ def choose_signups(sessions: DataFrame, attribution: DataFrame,
     return picked.select(*cols)
 
 
+def paid_signups_df(src: Sources, as_of) -> DataFrame:
+    """US signups of the paid channels with their halo, cohorts from 2016-01 to the month before M.
+
+    Session signups ('Apple_Brand') carry the fixed session halo.
+    """
+    m = as_of.replace(day=1)
+    last = (m.replace(year=m.year - 1, month=12) if m.month == 1 else m.replace(month=m.month - 1))
+    return choose_signups(src.signup_sessions, src.signup_attribution, ("US",),
+                          channels=C.PROFIT_CHANNELS, with_halo=True,
+                          session_halo=C.SESSION_SIGNUP_HALO,
+                          month_range=(C.PROFIT_FIRST_COHORT, last))
+
+
 def us_signups_df(src: Sources) -> DataFrame:
     return choose_signups(src.signup_sessions, src.signup_attribution, ("US",))
 
