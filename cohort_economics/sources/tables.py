@@ -74,15 +74,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazily read input tables of one folder; each property is a fresh lazy scan."""
+    """Input tables of one folder; each attribute is a lazy scan with the declared schema.
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``overrides`` replaces named tables with given DataFrames (for example one
+    micro-batch of a stream standing in for the whole reservations table).
+    """
+
+    def __init__(self, spark: SparkSession, base: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
+        self.overrides = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.base, name)
 
+    def with_table(self, name: str, df: DataFrame) -> "Sources":
+        return Sources(self.spark, self.base, {**self.overrides, name: df})
+
     @cached_property
     def signup_attribution(self) -> DataFrame:
         return self.table("signup_attribution")
