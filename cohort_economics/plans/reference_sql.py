@@ -267,7 +267,8 @@ agg AS (
 SELECT agg.*, c.activations FROM agg LEFT JOIN cact c USING (country, channels, signup_month, increments_from_signup)"""
 
 COHORT_COSTS = f"""WITH {_ACTIVATION}, {PROFIT},
-rs AS (SELECT r.*, a.country, a.channels, a.signup_month, a.signup_date, a.activation_date,
+rs AS (SELECT r.* EXCLUDE (country), a.country, a.channels, a.signup_month, a.signup_date,
+              a.activation_date,
               p.protection_total, p.liability_total, p.customer_support, p.payment_processing,
               p.incidental_bad_debt, p.chargeback_plus_fee, p.valet AS valet_cost
        FROM res r JOIN act a USING (driver_id) JOIN profit p USING (reservation_id)
