@@ -148,3 +148,14 @@ def roll_forward(df: DataFrame, keys: Sequence[str], order: str, value: str, rat
         F.col("_seed.v") * F.col("_prod"))
     result = F.when(F.col("_k").isNull() | (F.col(order) < F.col("_k")), F.col(value)).otherwise(projected)
     return staged.withColumn(out, result).drop("_k", "_seed", "_prod", "_null")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (a NULL key is a group of its own), keys once."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[F.col(c) for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

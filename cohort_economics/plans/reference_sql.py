@@ -391,19 +391,29 @@ s AS (SELECT g.channels, g.signup_month, g.t,
              CASE WHEN coalesce(v.month, CAST(g.signup_month + to_months(g.t - 1) AS DATE)) < DATE '2024-10-01'
                   THEN v.v ELSE 0 END AS p,
              CASE WHEN g.t = 1 THEN 1.0 ELSE n.n / nullif(n0.n, 0) END AS ratio
-      FROM grid g LEFT JOIN v USING (channels, signup_month, t) LEFT JOIN n USING (channels, signup_month, t)
-      LEFT JOIN n n0 ON n0.channels = g.channels AND n0.signup_month = g.signup_month AND n0.t = g.t - 1),
+      FROM grid g
+      LEFT JOIN v ON v.channels IS NOT DISTINCT FROM g.channels
+                 AND v.signup_month IS NOT DISTINCT FROM g.signup_month AND v.t = g.t
+      LEFT JOIN n ON n.channels IS NOT DISTINCT FROM g.channels
+                 AND n.signup_month IS NOT DISTINCT FROM g.signup_month AND n.t = g.t
+      LEFT JOIN n n0 ON n0.channels IS NOT DISTINCT FROM g.channels
+                    AND n0.signup_month IS NOT DISTINCT FROM g.signup_month AND n0.t = g.t - 1),
 k AS (SELECT channels, signup_month, min(t) AS k FROM s WHERE t >= 2 AND p = 0 GROUP BY ALL),
 rec AS (
-  SELECT s.channels, s.signup_month, s.t, s.p AS q FROM s JOIN k USING (channels, signup_month) WHERE s.t = k.k - 1
+  SELECT s.channels, s.signup_month, s.t, s.p AS q
+  FROM s JOIN k ON k.channels IS NOT DISTINCT FROM s.channels AND k.signup_month IS NOT DISTINCT FROM s.signup_month
+  WHERE s.t = k.k - 1
   UNION ALL
   SELECT rec.channels, rec.signup_month, s.t, rec.q * s.ratio
-  FROM rec JOIN s ON s.channels = rec.channels AND s.signup_month = rec.signup_month AND s.t = rec.t + 1),
+  FROM rec JOIN s ON s.channels IS NOT DISTINCT FROM rec.channels
+                 AND s.signup_month IS NOT DISTINCT FROM rec.signup_month AND s.t = rec.t + 1),
 rolled AS (
   SELECT s.channels, s.signup_month, s.t AS increments_from_signup,
          CASE WHEN k.k IS NULL OR s.t < k.k THEN s.p ELSE rec.q END AS projected_paid_days
-  FROM s LEFT JOIN k USING (channels, signup_month)
-  LEFT JOIN rec ON rec.channels = s.channels AND rec.signup_month = s.signup_month AND rec.t = s.t)"""
+  FROM s
+  LEFT JOIN k ON k.channels IS NOT DISTINCT FROM s.channels AND k.signup_month IS NOT DISTINCT FROM s.signup_month
+  LEFT JOIN rec ON rec.channels IS NOT DISTINCT FROM s.channels
+               AND rec.signup_month IS NOT DISTINCT FROM s.signup_month AND rec.t = s.t)"""
 
 ROLL_FORWARD = f"WITH RECURSIVE {_ROLL} SELECT * FROM rolled"
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cohort_economics import config as C
 from cohort_economics.functions.expressions import add_months_py, date_lit, month_start, safe_div
-from cohort_economics.operators.relational import densify, roll_forward
+from cohort_economics.operators.relational import densify, join_null_safe, roll_forward
 from cohort_economics.plans.curves import paid_days_forecast_df
 from cohort_economics.session import job_dir
 from cohort_economics.sources.files import read_csv, write_csv
@@ -66,7 +66,7 @@ def stored_paid_days_series(store: DataFrame, forecast_month: dt.date, cutoff: d
     n = rows.where(F.col("measure") == "stored_nrpd").groupBy(*keys).agg(F.avg("value").alias("n"))
     cohorts = v.select(*COHORT).distinct()
     spine = densify(cohorts, C.TARGET_HORIZON, "increments_from_signup")
-    j = spine.join(v, keys, "left").join(n, keys, "left")
+    j = join_null_safe(join_null_safe(spine, v, keys, "left"), n, keys, "left")
     w = Window.partitionBy(*COHORT).orderBy("increments_from_signup")
     prev_n = F.when(F.lag("increments_from_signup").over(w) == F.col("increments_from_signup") - 1,
                     F.lag("n").over(w))

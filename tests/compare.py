@@ -43,7 +43,14 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v)) for v in row)
+    # Numbers sort as numbers whether pandas gave them as int or float (a NULL turns ints into floats).
+    def one(v):
+        if v is None:
+            return (0, 0, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, 0, round(float(v), 6), "")
+        return (1, 1, 0.0, str(v))
+    return tuple(one(v) for v in row)
 
 
 def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
