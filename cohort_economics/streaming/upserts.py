@@ -108,7 +108,8 @@ def reservation_stream(spark: SparkSession, path: str, max_files: int | None = N
     if os.path.isfile(local):
         reader = reader.option("pathGlobFilter", os.path.basename(local))
         path = os.path.dirname(local)
-    return reader.parquet(path)
+    # Keep the declared columns only: partition-style subfolders (k=v) would add columns.
+    return reader.parquet(path).select(*RESERVATIONS.fieldNames())
 
 
 def stream_reservation_changes(spark: SparkSession, base: str, state_dir: str | None = None,
