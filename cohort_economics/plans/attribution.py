@@ -21,6 +21,9 @@ from cohort_economics.sources.tables import Sources
 SIGNUP_COLUMNS = ["driver_id", "signup_date", "signup_month", "channels", "platform", "country"]
 
 
+SIGNUP_INPUTS = ("signup_sessions", "signup_attribution")
+
+
 def session_signup_rows(sessions: DataFrame) -> DataFrame:
     """Every rank-1 paid conversion session of a known guest, unchanged."""
     return (sessions
@@ -98,19 +101,21 @@ def paid_signups_df(src: Sources, as_of) -> DataFrame:
     """
     m = as_of.replace(day=1)
     last = (m.replace(year=m.year - 1, month=12) if m.month == 1 else m.replace(month=m.month - 1))
-    return choose_signups(src.signup_sessions, src.signup_attribution, ("US",),
-                          channels=C.PROFIT_CHANNELS, with_halo=True,
-                          session_halo=C.SESSION_SIGNUP_HALO,
-                          month_range=(C.PROFIT_FIRST_COHORT, last))
+    return src.shared(f"paid_signups_{last}", SIGNUP_INPUTS, lambda: choose_signups(
+        src.signup_sessions, src.signup_attribution, ("US",), channels=C.PROFIT_CHANNELS, with_halo=True,
+        session_halo=C.SESSION_SIGNUP_HALO, month_range=(C.PROFIT_FIRST_COHORT, last)))
 
 
 def us_signups_df(src: Sources) -> DataFrame:
-    return choose_signups(src.signup_sessions, src.signup_attribution, ("US",))
+    """One signup per US guest (stored once per job: most jobs read it several times)."""
+    return src.shared("us_signups", SIGNUP_INPUTS,
+                      lambda: choose_signups(src.signup_sessions, src.signup_attribution, ("US",)))
 
 
 def global_signups_df(src: Sources) -> DataFrame:
-    return choose_signups(src.signup_sessions, src.signup_attribution, C.LAUNCH_COUNTRIES,
-                          pool_au_google=True)
+    """One signup per guest of the launch countries, AU Google channels pooled (stored once per job)."""
+    return src.shared("global_signups", SIGNUP_INPUTS, lambda: choose_signups(
+        src.signup_sessions, src.signup_attribution, C.LAUNCH_COUNTRIES, pool_au_google=True))
 
 
 def resolve_platform_df(attribution: DataFrame) -> DataFrame:

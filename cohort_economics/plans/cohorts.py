@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from cohort_economics import config as C
 from cohort_economics.functions.expressions import (
     age_increment, closed_increment, first_of_month, is_valid_trip, month_start, norm_country)
-from cohort_economics.operators.relational import densify, first_per_key, nulls_last
+from cohort_economics.operators.relational import densify
 from cohort_economics.plans.attribution import global_signups_df
-from cohort_economics.plans.trips import distinct_reservations, latest_profit_df
+from cohort_economics.plans.trips import current_profit, distinct_reservations
 from cohort_economics.sources.tables import Sources
 
 COHORT = ["country", "channels", "signup_month"]
@@ -25,21 +25,27 @@ COHORT_INC = COHORT + ["increments_from_signup"]
 
 
 def customer_activation_df(src: Sources, signups: DataFrame | None = None) -> DataFrame:
-    """First booking and first trip of each signed-up guest (NULL when none)."""
-    sig = signups if signups is not None else global_signups_df(src)
+    """First booking and first trip of each signed-up guest (NULL when none).
+
+    Both firsts come from one grouped aggregate per guest (a ``min`` of an ordered
+    struct each), so the valid trips are shuffled once and combined map-side. With
+    the default signups the result is stored once per job.
+    """
+    if signups is None:
+        return src.shared("customer_activation", ("signup_sessions", "signup_attribution", "reservations"),
+                          lambda: customer_activation_df(src, global_signups_df(src)))
     trips = (distinct_reservations(src.reservations)
              .where(is_valid_trip() & F.col("trip_start_ts").isNotNull())
              .select("driver_id", "reservation_id", "created", "trip_start_ts"))
-    first_booking = first_per_key(trips, ["driver_id"], [*nulls_last("created"), F.col("reservation_id")],
-                                  ["reservation_id", "created"])
-    first_trip = first_per_key(trips, ["driver_id"], [F.col("trip_start_ts"), F.col("reservation_id")],
-                               ["reservation_id", "trip_start_ts"])
-    per_guest = (first_booking.select("driver_id", F.col("reservation_id").alias("first_booking_id"),
-                                      F.to_date("created").alias("first_booking_date"))
-                 .join(first_trip.select("driver_id", F.col("reservation_id").alias("activation_id"),
-                                         F.to_date("trip_start_ts").alias("activation_date")),
-                       "driver_id"))
-    return (sig.select("driver_id", "signup_date", "signup_month", "channels", "country")
+    created = F.col("created")
+    per_guest = (trips.groupBy("driver_id").agg(
+        F.min(F.struct(created.isNull().cast("int").alias("n"), created.alias("c"),
+                       F.col("reservation_id").alias("r"))).alias("_fb"),
+        F.min(F.struct(F.col("trip_start_ts").alias("s"), F.col("reservation_id").alias("r"))).alias("_ft"))
+        .select("driver_id", F.col("_fb.r").alias("first_booking_id"),
+                F.to_date("_fb.c").alias("first_booking_date"),
+                F.col("_ft.r").alias("activation_id"), F.to_date("_ft.s").alias("activation_date")))
+    return (signups.select("driver_id", "signup_date", "signup_month", "channels", "country")
             .join(per_guest, "driver_id", "left")
             .withColumn("activation_month", first_of_month("activation_date")))
 
@@ -133,7 +139,7 @@ def cost_days(src: Sources, activation: DataFrame, as_of: dt.date = C.AS_OF) ->
     """Each reservation's cost parts spread over its days, per guest cohort and increment."""
     m = month_start(as_of)
     res = _guest_reservations(src, activation).where(F.col("paid_days") != 0)
-    profit = latest_profit_df(src.reservation_profit)
+    profit = current_profit(src)
     j = res.join(profit, "reservation_id")
     cancelled_day = F.when(F.col("current_status").isin(*C.CANCELLED_STATUSES),
                            F.to_date("modified"))
@@ -178,7 +184,7 @@ def cohort_summary_df(src: Sources, as_of: dt.date = C.AS_OF) -> DataFrame:
     revenue row keeps one row with a NULL increment and zero measures.
     """
     sig = global_signups_df(src)
-    act = customer_activation_df(src, sig)
+    act = customer_activation_df(src)
     sizes = cohort_sizes_df(src, sig).select(*COHORT, "signups")
     rev = cohort_revenue_df(src, as_of, act)
     w = Window.partitionBy(*COHORT).orderBy("increments_from_signup").rowsBetween(Window.unboundedPreceding, 0)
@@ -202,7 +208,7 @@ def cohort_summary_df(src: Sources, as_of: dt.date = C.AS_OF) -> DataFrame:
 def cohort_activation_triangle_df(src: Sources) -> DataFrame:
     sig = global_signups_df(src)
     sizes = cohort_sizes_df(src, sig).select(*COHORT, "signups")
-    acts = cohort_activations_df(customer_activation_df(src, sig))
+    acts = cohort_activations_df(customer_activation_df(src))
     spine = densify(sizes, C.TRIANGLE_INCREMENTS, "increments_from_signup")
     j = spine.join(acts, COHORT_INC, "left").withColumn(
         "activations", F.coalesce(F.col("activations"), F.lit(0)).cast("long"))

@@ -21,7 +21,7 @@ from cohort_economics.functions.expressions import add_months_py, date_lit, mont
 from cohort_economics.operators.relational import densify, join_null_safe, roll_forward
 from cohort_economics.plans.curves import paid_days_forecast_df
 from cohort_economics.session import job_dir
-from cohort_economics.sources.files import read_csv, write_csv
+from cohort_economics.sources.files import read_cpd_forecast, read_csv, read_nrpd_forecast, write_csv
 from cohort_economics.sources.tables import Sources
 
 TARGET_REPORT_SCHEMA = T.StructType([
@@ -83,15 +83,22 @@ def roll_forward_df(series: DataFrame, value: str = "observed", ratio: str = "ra
 
 
 def profit_per_signup_df(paid_days: DataFrame, store: DataFrame, halo: DataFrame,
-                         target_month: dt.date) -> DataFrame:
+                         target_month: dt.date, nrpd: DataFrame | None = None,
+                         cpd: DataFrame | None = None) -> DataFrame:
     """Per channel and increment of the target cohort: profit per signup, weights and NRPD.
 
     ``paid_days`` has channels, increments_from_signup and projected_paid_days. NRPD
     joins on (channel, increment) of the target cohort's forecast, cost per day on the
-    target month, and every halo of the channel (two halos give two rows).
+    target month, and every halo of the channel (two halos give two rows). ``nrpd``
+    (channels, forecast_month, increments_from_signup, nrpd_forecast_v2) and ``cpd``
+    (channels, trip_end_month, cost_per_day) replace the stored v2 forecasts when given.
     """
-    n = nrpd_v2(store).where(F.col("forecast_month") == date_lit(target_month)).drop("forecast_month")
-    cpd = cpd_v2(store).where(F.col("trip_end_month") == date_lit(target_month)).drop("trip_end_month")
+    nrpd = nrpd if nrpd is not None else nrpd_v2(store)
+    cpd = cpd if cpd is not None else cpd_v2(store)
+    n = (nrpd.where(F.col("forecast_month") == date_lit(target_month))
+         .select("channels", "increments_from_signup", "nrpd_forecast_v2"))
+    cpd = (cpd.where(F.col("trip_end_month") == date_lit(target_month))
+           .select("channels", "cost_per_day"))
     j = (paid_days.select("channels", "increments_from_signup", "projected_paid_days")
          .join(n, ["channels", "increments_from_signup"], "left")
          .join(cpd, "channels", "left")
@@ -146,11 +153,13 @@ def profit_per_signup(spark: SparkSession, base: str, target_month: dt.date = C.
 
 
 def targets_from_paid_days(spark: SparkSession, base: str, target_month: dt.date = C.TARGET_MONTH,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, nrpd_csv: str | None = None,
+                           cpd_csv: str | None = None) -> DataFrame:
     """Per payback channel: 12-increment profit per signup, with and without halo, as a CSV report."""
     src = Sources(spark, base)
+    nrpd, cpd = forecast_inputs(spark, nrpd_csv, cpd_csv)
     per = profit_per_signup_df(stand_in_paid_days(src, target_month), src.forecast_store,
-                               src.channel_halo, target_month)
+                               src.channel_halo, target_month, nrpd, cpd)
     return write_report(spark, targets_df(per), out_dir, "targets_from_paid_days")
 
 
@@ -169,15 +178,26 @@ def forecast_paid_days_for_target(src: Sources, as_of: dt.date, target_month: dt
     return out.drop("projected_paid_days").withColumnRenamed("_p", "projected_paid_days")
 
 
+def forecast_inputs(spark: SparkSession, nrpd_csv: str | None, cpd_csv: str | None,
+                    channels: tuple[str, ...] | None = C.PAYBACK_CHANNELS) -> tuple[DataFrame | None, DataFrame | None]:
+    """NRPD and cost-per-day forecasts from CSV files when paths are given (None otherwise)."""
+    nrpd = read_nrpd_forecast(spark, nrpd_csv, channels) if nrpd_csv else None
+    cpd = read_cpd_forecast(spark, cpd_csv) if cpd_csv else None
+    return nrpd, cpd
+
+
 def acquisition_targets(spark: SparkSession, base: str, as_of: dt.date = C.AS_OF,
-                        target_month: dt.date | None = None, out_dir: str | None = None) -> DataFrame:
+                        target_month: dt.date | None = None, out_dir: str | None = None,
+                        nrpd_csv: str | None = None, cpd_csv: str | None = None) -> DataFrame:
     """Flagship report: cost-per-signup target per payback channel for the target cohort.
 
     The target cohort defaults to the month after as_of's month, the first cohort the
-    forecast projects from anchors alone.
+    forecast projects from anchors alone. NRPD and cost per day come from the stored
+    v2 forecasts, or from forecast CSV files when ``nrpd_csv`` / ``cpd_csv`` are given.
     """
     tm = target_month or add_months_py(month_start(as_of), 1)
     src = Sources(spark, base)
+    nrpd, cpd = forecast_inputs(spark, nrpd_csv, cpd_csv)
     per = profit_per_signup_df(forecast_paid_days_for_target(src, as_of, tm), src.forecast_store,
-                               src.channel_halo, tm)
+                               src.channel_halo, tm, nrpd, cpd)
     return write_report(spark, targets_df(per), out_dir, "acquisition_targets")

@@ -64,6 +64,11 @@ def latest_profit_df(profit: DataFrame) -> DataFrame:
     return agg.select("reservation_id", *[F.col(f"_row.{c}").alias(c) for c in payload], "versions")
 
 
+def current_profit(src: Sources) -> DataFrame:
+    """The current profit row per reservation, stored once per job (several stages join it)."""
+    return src.shared("latest_profit", ("reservation_profit",), lambda: latest_profit_df(src.reservation_profit))
+
+
 def paid_claim_flags(claims: DataFrame) -> DataFrame:
     """Reservations with at least one paid claim (one row each, no fan-out)."""
     return (claims.where(F.col("paid_claims") == 1)
@@ -84,7 +89,7 @@ def trip_economics_df(src: Sources, as_of: dt.date = C.AS_OF,
         & (F.col("trip_end_ts") < ts_ntz_lit(f"{m} 00:00:00")))
     res = res.select("reservation_id", "driver_id", "paid_days", "trip_end_ts", "gross_revenue_usd",
                      risk_bin("cost").alias("risk_bin"))
-    profit = latest_profit_df(src.reservation_profit)
+    profit = current_profit(src)
     per_res = (res.join(profit, "reservation_id")
                .join(paid_claim_flags(src.trip_claims), "reservation_id", "left"))
     sig = signups if signups is not None else us_signups_df(src)
@@ -119,7 +124,7 @@ def trip_day_spread_df(src: Sources) -> DataFrame:
         "reservation_id", "driver_id", "paid_days",
         F.coalesce("trip_start_ts", "current_start_ts").alias("_start"),
         is_valid_trip().cast("int").alias("valid"))
-    profit = latest_profit_df(src.reservation_profit).select("reservation_id", "gaap_net_revenue")
+    profit = current_profit(src).select("reservation_id", "gaap_net_revenue")
     joined = res.join(profit, "reservation_id").where(F.col("paid_days") >= 1)
     days = expand_days(joined, "_start", "paid_days", "day")
     return days.select("reservation_id", "driver_id", "day", "paid_days", "valid",

@@ -59,6 +59,18 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{root}/{job}/{run_id or uuid.uuid4().hex}"
 
 
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint root and return the stored table.
+
+    Used for derived tables that several stages of one job read: they are computed
+    once, a lost executor re-reads the files instead of recomputing the joins behind
+    them, and the planner sees their real size.
+    """
+    path = job_dir(spark, f"shared/{name}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for code that must touch a local path."""
     return path[5:] if path.startswith("file:") else path

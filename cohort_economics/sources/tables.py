@@ -7,11 +7,14 @@ inference and Parquet column pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cohort_economics.session import materialize
+
 _L, _I, _D, _S = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
 _DT, _TS, _B = T.DateType(), T.TimestampNTZType(), T.BooleanType()
 
@@ -84,14 +87,28 @@ class Sources:
         self.spark = spark
         self.base = base
         self.overrides = dict(overrides or {})
+        self._shared: dict[str, tuple[tuple[str, ...], DataFrame]] = {}
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
         return read_table(self.spark, self.base, name)
 
+    def shared(self, name: str, inputs: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived table that several stages of one job use, computed and stored once.
+
+        The first call builds and stores it under the session's checkpoint folder;
+        later calls on this ``Sources`` (or on one made by :meth:`with_table` that
+        replaced none of ``inputs``) return the stored table.
+        """
+        if name not in self._shared:
+            self._shared[name] = (inputs, materialize(self.spark, build(), name))
+        return self._shared[name][1]
+
     def with_table(self, name: str, df: DataFrame) -> "Sources":
-        return Sources(self.spark, self.base, {**self.overrides, name: df})
+        out = Sources(self.spark, self.base, {**self.overrides, name: df})
+        out._shared = {k: v for k, v in self._shared.items() if name not in v[0]}
+        return out
 
     @cached_property
     def signup_attribution(self) -> DataFrame:
