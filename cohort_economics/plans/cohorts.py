@@ -34,8 +34,7 @@ def customer_activation_df(src: Sources, signups: DataFrame | None = None) -> Da
     if signups is None:
         return src.shared("customer_activation", ("signup_sessions", "signup_attribution", "reservations"),
                           lambda: customer_activation_df(src, global_signups_df(src)))
-    trips = (distinct_reservations(src.reservations)
-             .where(is_valid_trip() & F.col("trip_start_ts").isNotNull())
+    trips = (distinct_reservations(src.reservations.where(is_valid_trip() & F.col("trip_start_ts").isNotNull()))
              .select("driver_id", "reservation_id", "created", "trip_start_ts"))
     created = F.col("created")
     per_guest = (trips.groupBy("driver_id").agg(

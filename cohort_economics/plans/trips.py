@@ -35,7 +35,11 @@ COST_PARTS = {
 
 
 def distinct_reservations(reservations: DataFrame) -> DataFrame:
-    """One row per reservation_id (rows of one id are exact copies)."""
+    """One row per reservation_id (rows of one id are exact copies).
+
+    Because copies are exact, callers filter before this step: the filters then
+    reach the Parquet scan and the de-duplicating shuffle carries only kept rows.
+    """
     return reservations.dropDuplicates(["reservation_id"])
 
 
@@ -84,9 +88,9 @@ def trip_economics_df(src: Sources, as_of: dt.date = C.AS_OF,
                       signups: DataFrame | None = None) -> DataFrame:
     """Per-trip fact of US signups' completed trips with revenue, contribution and costs."""
     m = month_start(as_of)
-    res = valid_trips(distinct_reservations(src.reservations)).where(
+    res = distinct_reservations(valid_trips(src.reservations).where(
         (F.col("trip_start_ts") >= ts_ntz_lit(f"{C.FIRST_TRIP_MONTH} 00:00:00"))
-        & (F.col("trip_end_ts") < ts_ntz_lit(f"{m} 00:00:00")))
+        & (F.col("trip_end_ts") < ts_ntz_lit(f"{m} 00:00:00"))))
     res = res.select("reservation_id", "driver_id", "paid_days", "trip_end_ts", "gross_revenue_usd",
                      risk_bin("cost").alias("risk_bin"))
     profit = current_profit(src)
