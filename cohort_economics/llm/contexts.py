@@ -2,7 +2,7 @@
 
 A model knows, for each class of texts (a language, accepted or rejected URLs), how
 often each byte followed each context of up to four bytes. Spark counts the runs of five
-bytes; the driver only gets runs seen several times, whose number is bounded, and turns
+bytes; the driver only gets runs seen more than once, whose number is bounded, and turns
 them into one table of code lengths. Scoring a text is then one table row per byte.
 
 Bytes are folded to 64 symbols: A-Z count as a-z, the 62 most frequent bytes of the
@@ -80,7 +80,7 @@ def _symbol_table(frequencies: np.ndarray) -> np.ndarray:
     return table[lower]
 
 
-def fit(texts: DataFrame, escape: str = "c", least: int = 4) -> ContextModel:
+def fit(texts: DataFrame, escape: str = "c", least: int = 8) -> ContextModel:
     """Fit a model on the columns ``text`` and ``class`` (rows with a null are left out).
 
     ``escape`` "c" gives each context the escape probability of prediction by partial
@@ -118,13 +118,25 @@ def fit(texts: DataFrame, escape: str = "c", least: int = 4) -> ContextModel:
 
     kind = texts.schema["class"].dataType.simpleString()
     counts = (texts.mapInArrow(runs, f"class {kind}, run long, n long").groupBy("class", "run")
-              .agg(F.sum("n").alias("n")).toArrow())
-    classes = tuple(sorted(set(counts["class"].to_pylist())))
-    index = {c: i for i, c in enumerate(classes)}
-    owner = np.array([index[c] for c in counts["class"].to_pylist()], np.int64)
+              .agg(F.sum("n").alias("n")).where(F.col("n") >= 2).toArrow().combine_chunks())
+    labels = counts["class"].combine_chunks().dictionary_encode()
+    names = labels.dictionary.to_pylist()
+    classes = tuple(sorted(names))
+    owner = np.array([classes.index(c) for c in names], np.int64)[labels.indices.to_numpy()]
     return _model(classes, symbols, owner, counts["run"].to_numpy(), counts["n"].to_numpy(), escape, least)
 
 
+def _smoothed(count: np.ndarray, parent: np.ndarray, escape: str) -> np.ndarray:
+    """Probabilities after contexts from their own counts and those of the next shorter contexts."""
+    total, kinds = count.sum(1, keepdims=True), (count > 0).sum(1, keepdims=True)
+    if escape != "c":
+        return np.where(total > 0, (count + kinds * parent) / np.maximum(total + kinds, 1), parent)
+    rest = np.where(count > 0, 0, parent)
+    left = rest.sum(1, keepdims=True)
+    leave = np.where(total > 0, np.where(left > 0, kinds / np.maximum(total + kinds, 1), 0), 1)
+    return (1 - leave) * count / np.maximum(total, 1) + leave * rest / np.where(left > 0, left, 1)
+
+
 def _model(classes: tuple, symbols: np.ndarray, owner: np.ndarray, run: np.ndarray, n: np.ndarray,
            escape: str, least: int) -> ContextModel:
     """Build the context tree from the counts of five-symbol runs, shortest contexts first."""
@@ -139,34 +151,25 @@ def _model(classes: tuple, symbols: np.ndarray, owner: np.ndarray, run: np.ndarr
         known = found[often]
         levels.append(known)
     starts = np.cumsum([0, *map(len, levels)])
-    probability = np.zeros((starts[-1], SYMBOLS, width))
-    nodes = np.zeros(1, np.int64)
+    probability = np.zeros((starts[-1], SYMBOLS, width), np.float32)
     for order, contexts in enumerate(levels):
-        if not len(contexts):
-            continue
         context = (run >> _BITS) & ((1 << order * _BITS) - 1)
-        place = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-        here = contexts[place] == context
-        count = np.bincount((place[here] * SYMBOLS + (run[here] & (SYMBOLS - 1))) * width + owner[here],
-                            weights=n[here], minlength=len(contexts) * SYMBOLS * width)
-        count = count.reshape(len(contexts), SYMBOLS, width)
-        if order:
-            shorter = contexts & ((1 << (order - 1) * _BITS) - 1)
-            parent = probability[starts[order - 1] + np.searchsorted(levels[order - 1], shorter)]
-        else:
-            parent = np.full((1, SYMBOLS, width), 1 / SYMBOLS)
-        total, kinds = count.sum(1, keepdims=True), (count > 0).sum(1, keepdims=True)
-        if escape == "c":
-            rest = np.where(count > 0, 0, parent)
-            left = rest.sum(1, keepdims=True)
-            leave = np.where(left > 0, kinds / np.maximum(total + kinds, 1), 0)
-            leave = np.where(total > 0, leave, 1)
-            seen = (1 - leave) * count / np.maximum(total, 1)
-            value = seen + leave * rest / np.where(left > 0, left, 1)
-        else:
-            value = (count + kinds * parent) / np.maximum(total + kinds, 1)
-            value = np.where(total > 0, value, parent)
-        probability[starts[order]:starts[order + 1]] = value
+        by_context = np.argsort(context, kind="stable")
+        context = context[by_context]
+        for first in range(0, len(contexts), 2048):
+            part = contexts[first:first + 2048]
+            own = slice(np.searchsorted(context, part[0]), np.searchsorted(context, part[-1], "right"))
+            place = np.minimum(np.searchsorted(part, context[own]), len(part) - 1)
+            here = part[place] == context[own]
+            rows, place = by_context[own][here], place[here]
+            count = np.bincount((place * SYMBOLS + (run[rows] & (SYMBOLS - 1))) * width + owner[rows],
+                                weights=n[rows], minlength=len(part) * SYMBOLS * width).reshape(-1, SYMBOLS, width)
+            if order:
+                shorter = np.searchsorted(levels[order - 1], part & ((1 << (order - 1) * _BITS) - 1))
+                parent = probability[starts[order - 1] + shorter]
+            else:
+                parent = np.full((1, SYMBOLS, width), 1 / SYMBOLS)
+            probability[starts[order] + first:starts[order] + first + len(part)] = _smoothed(count, parent, escape)
     nodes = np.arange(SYMBOLS ** 3)
     short = np.zeros(SYMBOLS ** 3, np.int32)
     for order in (1, 2, 3):
@@ -177,5 +180,6 @@ def _model(classes: tuple, symbols: np.ndarray, owner: np.ndarray, run: np.ndarr
     longer = np.repeat(np.arange(starts[-1], dtype=np.int32), SYMBOLS)
     parents = starts[3] + np.searchsorted(levels[3], levels[4] & ((1 << 3 * _BITS) - 1))
     longer[parents * SYMBOLS + (levels[4] >> 3 * _BITS)] = starts[4] + np.arange(len(levels[4]))
-    bits = -np.log2(np.maximum(probability, 1e-12)).astype(np.float32).reshape(-1, width)
+    np.maximum(probability, 1e-12, out=probability)
+    bits = -np.log2(probability).reshape(-1, width)
     return ContextModel(classes, symbols, short.astype(np.int32), longer, bits)
