@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_economics.llm.broadcasts import shared_value
-from cohort_economics.llm.text import SpanHasher, mix, row_blocks, utf8, word_hashes, SPACES
+from cohort_economics.llm.text import SPACES, SpanHasher, mix, row_blocks, utf8, word_hashes
 from cohort_economics.sources.tables import table_path
 
 GRADES = 3
 FEATURES = 1 << 18
-TRAINING_TEXTS = 12000
+TRAINING_TEXTS = 10000
 MINIMUM_CHANCE = 0.5
+LEAST_TEXTS = 10
+SHORT = 10
+BALANCE = 0.25
 
 
 @dataclass(frozen=True)
@@ -45,60 +48,70 @@ def _byte_marks() -> np.ndarray:
     return table
 
 
-_EXACT, _SHAPES = SpanHasher(), SpanHasher(_byte_marks())
+_SHAPES = SpanHasher(_byte_marks())
+_NOT_LETTERS = np.array([byte < 128 and not chr(byte).isalpha() for byte in range(256)])
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed features of each row: their numbers, values and the row bounds.
 
-    A feature is a word without regard to case, the pattern of letters and signs of a
+    A feature is a run of letters without regard to case, the pattern of letters and signs of a
     word, or the repetition of the word before. Words count by presence, so one abusive
     word weighs as much in a long text as in a short one. Patterns and repetitions count
-    by their share of the text.
+    by their share of the text, which is smoothed for texts of a few words.
     """
-    words, bounds = word_hashes(data, offsets)
-    shapes, _ = word_hashes(data, offsets, SPACES, _SHAPES)
+    words, word_bounds = word_hashes(data, offsets, _NOT_LETTERS)
+    shapes, bounds = word_hashes(data, offsets, SPACES, _SHAPES)
     numbers, values, sizes = [], [], []
-    for first, last in zip(bounds[:-1], bounds[1:], strict=True):
-        own = words[first:last]
+    for row, (first, last) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        own = words[word_bounds[row]:word_bounds[row + 1]]
         present = np.unique(own % np.uint64(FEATURES - 1)).astype(np.int64) + 1
         kinds, times = np.unique(mix(shapes[first:last]) % np.uint64(FEATURES - 1), return_counts=True)
         repeats = np.count_nonzero(own[1:] == own[:-1])
         numbers += [present, kinds.astype(np.int64) + 1, [0]]
-        values += [np.full(len(present), 0.25), 4 * times / max(1, len(own)), [4 * repeats / max(1, len(own))]]
+        values += [np.full(len(present), 0.25), 4 * times / (last - first + SHORT), [4 * repeats / (len(own) + SHORT)]]
         sizes.append(len(present) + len(kinds) + 1)
     return (np.concatenate([np.zeros(0, np.int64), *numbers]), np.concatenate([np.zeros(0), *values]),
             np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
 
 def _fit(numbers: np.ndarray, values: np.ndarray, bounds: np.ndarray, grades: np.ndarray,
-         passes: int = 60, rate: float = 0.3, decay: float = 1e-4) -> OrdinalModel:
-    """Maximum likelihood of the grades by full-batch Adagrad steps from zero weights."""
-    weights, rows = np.zeros(FEATURES), np.repeat(np.arange(len(grades)), np.diff(bounds))
-    start = np.clip(np.array([(grades >= g).mean() for g in range(1, GRADES)]), 0.01, 0.99)
-    thresholds = np.log((1 - start) / start) + np.arange(GRADES - 1) * 1e-3
-    squares, tail_squares = np.full(FEATURES, 1e-8), np.full(GRADES - 1, 1e-8)
+         passes: int = 800, sparsity: float = 5e-4) -> OrdinalModel:
+    """Maximum likelihood of the grades with few non-zero weights, by accelerated proximal gradient steps.
+
+    Rare grades weigh more. Features of fewer than ``LEAST_TEXTS`` texts keep weight zero:
+    they would only name single texts. Features of many texts take smaller steps.
+    """
+    texts = np.bincount(numbers, minlength=FEATURES)
+    scale = (texts >= LEAST_TEXTS) / np.sqrt(texts / len(grades) + 0.01)
+    rows, at = np.repeat(np.arange(len(grades)), np.diff(bounds)), np.arange(len(grades))
+    known = scale[numbers] > 0
+    numbers, rows = numbers[known], rows[known]
+    values = values[known] * scale[numbers]
     share = np.bincount(grades, minlength=GRADES) / len(grades)
-    balance = (1 / np.maximum(share, 1e-3) ** 0.5)[grades]
+    balance = (1 / np.maximum(share, 1e-3) ** BALANCE)[grades]
     balance /= balance.sum()
+    start = np.clip(np.array([(grades >= g).mean() for g in range(1, GRADES)]), 0.01, 0.99)
+    thresholds = np.log((1 - start) / start)
+    step = 4 / (1 + np.sum(balance * np.bincount(rows, weights=values ** 2, minlength=len(grades))))
+    weights = ahead = np.zeros(FEATURES)
+    ahead_thresholds, speed, none = thresholds, 1.0, np.zeros((len(grades), 1))
     for _ in range(passes):
-        positions = np.bincount(rows, weights=weights[numbers] * values, minlength=len(grades))
-        tail = OrdinalModel(weights, thresholds).tails(positions)
-        edge = np.hstack([np.ones((len(grades), 1)), tail, np.zeros((len(grades), 1))])
-        slope = np.hstack([np.zeros((len(grades), 1)), tail * (1 - tail), np.zeros((len(grades), 1))])
-        at = np.arange(len(grades))
-        chance = np.maximum(edge[at, grades] - edge[at, grades + 1], 1e-9)
-        push = balance * (slope[at, grades] - slope[at, grades + 1]) / chance
-        step = np.bincount(numbers, weights=push[rows] * values, minlength=FEATURES) - decay * weights / len(grades)
-        squares += step ** 2
-        weights = weights + rate * step / np.sqrt(squares)
-        back = np.zeros(GRADES - 1)
-        for g in range(GRADES - 1):
-            back[g] = np.sum((balance * slope[:, g + 1] / chance)[grades == g]) \
-                - np.sum((balance * slope[:, g + 1] / chance)[grades == g + 1])
-        tail_squares += back ** 2
-        thresholds = np.maximum.accumulate(thresholds + rate * back / np.sqrt(tail_squares))
-    return OrdinalModel(weights.astype(np.float32), thresholds)
+        positions = np.bincount(rows, weights=ahead[numbers] * values, minlength=len(grades))
+        tail = OrdinalModel(ahead, ahead_thresholds).tails(positions)
+        edge, slope = np.hstack([none + 1, tail, none]), np.hstack([none, tail * (1 - tail), none])
+        weight = balance / np.maximum(edge[at, grades] - edge[at, grades + 1], 1e-9)
+        push = weight * (slope[at, grades] - slope[at, grades + 1])
+        moved = ahead + step * np.bincount(numbers, weights=push[rows] * values, minlength=FEATURES)
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
+        back = [np.sum((weight * slope[:, g])[grades == g - 1]) - np.sum((weight * slope[:, g])[grades == g])
+                for g in range(1, GRADES)]
+        moved_thresholds = np.maximum.accumulate(ahead_thresholds + step * np.array(back) + np.arange(GRADES - 1) * 1e-6)
+        faster = (1 + np.sqrt(1 + 4 * speed ** 2)) / 2
+        ahead = moved + (speed - 1) / faster * (moved - weights)
+        ahead_thresholds = np.maximum.accumulate(moved_thresholds + (speed - 1) / faster * (moved_thresholds - thresholds))
+        weights, thresholds, speed = moved, moved_thresholds, faster
+    return OrdinalModel((weights * scale).astype(np.float32), thresholds)
 
 
 def grade_of(quality: Column, toxic: Column) -> Column:
