@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_economics.llm.text import SpanHasher, row_blocks, utf8
+from cohort_economics.session import materialize
 from cohort_economics.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -422,12 +423,16 @@ class Encoder:
                     for start, size, n in zip(starts[often], sizes[often], times[often].tolist(), strict=True):
                         word = block[start:start + size].tobytes()
                         found[word] = found.get(word, 0) + n
-            kept = [(w, n) for w, n in found.items() if n > LEAST_SHARE * total]
+            kept = [(None, total), *((w, n) for w, n in found.items() if n > LEAST_SHARE * total)]
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.binary()),
                                               pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
 
-        frequent = (documents.select("text").mapInArrow(count, "word binary, n long").groupBy("word")
-                    .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words).toArrow())
+        counts = materialize(self.spark, documents.select("text").mapInArrow(count, "word binary, n long")
+                             .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+        total = counts.where("word IS NULL").first()
+        # Only so many words can have this share of all words, however many tasks look for them.
+        frequent = (counts.where(F.col("word").isNotNull() & (F.col("n") * (4 * words) >= (total["n"] if total else 0)))
+                    .orderBy(F.desc("n"), "word").limit(words).toArrow())
         array = Lexicon.build(frequent["word"].to_pylist(), vocabulary)
         self.lexicon = _ship(self.spark, array)
 

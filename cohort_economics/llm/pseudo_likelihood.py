@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohort_economics.llm.broadcasts import shared_value
 from cohort_economics.llm.text import row_blocks, utf8, word_hashes
+from cohort_economics.session import materialize
 from cohort_economics.sources.tables import table_path
 
 CLASSES = 128
@@ -76,10 +77,12 @@ def _count(documents: DataFrame, numbers, name: str) -> DataFrame:
 
 def _vocabulary(documents: DataFrame) -> WordModel:
     """Classes and in-class probabilities from the counts of every word of the corpus."""
-    counts = _count(documents, lambda words, _: words.view(np.int64), "word")
-    # Order by count, and keep totals of what lies beyond the known words for the class of rare ones.
-    known = counts.orderBy(F.desc("n"), "word").limit(WORDS).toArrow()
+    counts = materialize(documents.sparkSession, _count(documents, lambda words, _: words.view(np.int64), "word"),
+                         "word_counts")
     every = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).first()
+    # Only so many words can have this share of all words, however many tasks look for them.
+    known = (counts.where(F.col("n") * (4 * WORDS) >= (every["n"] or 0)).orderBy(F.desc("n"), "word")
+             .limit(WORDS).toArrow())
     n = known["n"].to_numpy().astype(float)
     rank = np.arange(len(n))
     bands = CLASSES - OWN_CLASS - 2
