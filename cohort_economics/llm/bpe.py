@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_economics.llm.text import SpanHasher, row_blocks, utf8
+from cohort_economics.llm.text import BLOCK_BYTES, SpanHasher, row_blocks, utf8
 from cohort_economics.session import materialize
 from cohort_economics.sources.tables import table_path
 
@@ -33,7 +33,6 @@ VOCABULARY = "byte_bpe_50k.json"
 LEXICON_WORDS = 1 << 16
 LEAST_SHARE = 4e-6
 LONG_WORD = 96
-BLOCK_BYTES = 4 << 20
 
 _LETTER, _NUMBER, _SPACE, _SIGN, _APOSTROPHE = range(5)
 _SHORT_FORMS = (b"s", b"t", b"m", b"d", b"re", b"ve", b"ll")

@@ -106,7 +106,7 @@ def fit(texts: DataFrame, escape: str = "c", least: int = 8) -> ContextModel:
             data, offsets = utf8(batch.column("text"))
             labels = batch.column("class").dictionary_encode()
             codes = labels.indices.to_numpy(zero_copy_only=False)
-            for first, last in row_blocks(offsets, 8 << 20):
+            for first, last in row_blocks(offsets, 2 << 20):
                 bounds = offsets[first:last + 1]
                 symbol, three, fourth = _context_codes(symbols, data, bounds, int(bounds[0]), int(bounds[-1]))
                 run = symbol | three.astype(np.int64) << _BITS | fourth.astype(np.int64) << 4 * _BITS

@@ -8,12 +8,13 @@ of any length are handled in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = (1 << 20) - 1
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 
@@ -65,27 +66,27 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the factor and of its inverse, for blocks of fewer than 2 ** bits bytes."""
+    steps = np.full(1 << bits, _FACTOR, np.uint64)
+    backs = np.full(1 << bits, pow(_FACTOR, -1, 1 << 64), np.uint64)
+    steps[0] = backs[0] = 1
+    return np.cumprod(steps), np.cumprod(backs)
+
+
 class SpanHasher:
     """Hashes of byte spans from one running sum: equal bytes get equal hashes wherever they stand."""
 
     def __init__(self, fold: np.ndarray | None = None):
         codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
         self.codes = codes if fold is None else codes[fold]
-        self.powers = self.inverses = np.ones(1, np.uint64)
-
-    def _reserve(self, size: int) -> None:
-        if size > len(self.powers):
-            size = max(size, BLOCK_BYTES + 1)
-            steps = np.full(size, _FACTOR, np.uint64)
-            backs = np.full(size, pow(_FACTOR, -1, 1 << 64), np.uint64)
-            steps[0] = backs[0] = 1
-            self.powers, self.inverses = np.cumprod(steps), np.cumprod(backs)
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        self._reserve(len(data) + 1)
+        powers, inverses = _powers(max(len(data), BLOCK_BYTES).bit_length())
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.codes[data] * self.powers[:len(data)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
+        np.cumsum(self.codes[data] * powers[:len(data)], out=sums[1:])
+        return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
 _LOWERED = SpanHasher(lower_case())

@@ -74,11 +74,10 @@ def test_url_parts_rules_and_model(spark):
 
 def test_likelihood_prefers_texts_in_their_own_order(spark, documents):
     model = pseudo_likelihood.fit(documents)
-    words = F.split("text", r"\s+")
-    texts = documents.where("text IS NOT NULL AND n_chars > 500").limit(300).select(
-        "doc_id", "text", F.concat_ws(" ", F.array_sort(words)).alias("sorted"))
+    texts = documents.where("text IS NOT NULL AND n_chars > 500").select(
+        "doc_id", "text", F.concat_ws(" ", F.shuffle(F.split("text", r"\s+"), 1)).alias("mixed"))
     own = pseudo_likelihood.score(texts.select("doc_id", "text"), model).agg(F.avg("mean_log_probability")).first()[0]
-    mixed = pseudo_likelihood.score(texts.select("doc_id", F.col("sorted").alias("text")), model).agg(
+    mixed = pseudo_likelihood.score(texts.select("doc_id", F.col("mixed").alias("text")), model).agg(
         F.avg("mean_log_probability")).first()[0]
     assert own > mixed
     rows = pseudo_likelihood.score(odd_rows(spark, n_tokens="x"), model).orderBy("doc_id").collect()
