@@ -51,8 +51,7 @@ def customer_activation_df(src: Sources, signups: DataFrame | None = None) -> Da
 
 def guest_halo(attribution: DataFrame) -> DataFrame:
     """Mean non-NULL halo of each guest's attribution rows, per raw channel."""
-    return (attribution.select("driver_id", "channel_lvl_5", "paid_halo").distinct()
-            .groupBy("driver_id", F.col("channel_lvl_5").alias("channels"))
+    return (attribution.groupBy("driver_id", F.col("channel_lvl_5").alias("channels"))
             .agg(F.avg("paid_halo").alias("guest_halo")))
 
 
@@ -177,10 +176,9 @@ def cohort_costs_df(src: Sources, as_of: dt.date = C.AS_OF,
 
 
 def cohort_summary_df(src: Sources, as_of: dt.date = C.AS_OF) -> DataFrame:
-    """Cohort measures joined through revenue rows and zero-filled, with adjusted contribution.
+    """Cohort measures of all increments with revenue, costs or searches, zero-filled, with adjusted contribution.
 
-    Costs and searches attach to the cohort's revenue increments; a cohort without any
-    revenue row keeps one row with a NULL increment and zero measures.
+    A cohort without any of these keeps one row with a NULL increment and zero measures.
     """
     sig = global_signups_df(src)
     act = customer_activation_df(src)
@@ -193,9 +191,11 @@ def cohort_summary_df(src: Sources, as_of: dt.date = C.AS_OF) -> DataFrame:
         .otherwise(F.sum(F.when(F.col("activations").isNotNull(), F.col("activations"))).over(w)))
     costs = cohort_costs_df(src, as_of, act).select(*COHORT_INC, "total_cost")
     searches = cohort_searches_df(src, as_of, sig).withColumnRenamed("searches", "search_sessions")
-    j = (sizes.join(rev, COHORT, "left")
-         .join(costs, COHORT_INC, "left")
-         .join(searches, COHORT_INC, "left"))
+    # Adding up the rows of all three keeps cells that only one of them has.
+    measures = [c for c in rev.columns if c not in COHORT_INC] + ["total_cost", "search_sessions"]
+    cells = (rev.unionByName(costs, allowMissingColumns=True).unionByName(searches, allowMissingColumns=True)
+             .groupBy(*COHORT_INC).agg(*[F.sum(c).alias(c) for c in measures]))
+    j = sizes.join(cells, COHORT, "left")
     zero = ["gross_revenue_usd", "trip_revenue_usd", "host_earnings_usd", "net_revenue_usd",
             "booked_noc_days", "paid_days", "trips", "trip_days", "active_guests", "activations",
             "accumulated_activations", "total_cost", "search_sessions"]
@@ -204,6 +204,13 @@ def cohort_summary_df(src: Sources, as_of: dt.date = C.AS_OF) -> DataFrame:
     return out.withColumn("adjusted_contribution", F.col("net_revenue_usd") - F.col("total_cost"))
 
 
+def cohort_paid_days_df(src: Sources, as_of: dt.date = C.AS_OF) -> DataFrame:
+    """Signups and paid days of each cohort's increments with revenue."""
+    revenue = cohort_revenue_df(src, as_of, customer_activation_df(src))
+    return cohort_sizes_df(src).select(*COHORT, "signups").join(
+        revenue.select(*COHORT_INC, F.coalesce("paid_days", F.lit(0.0)).alias("paid_days")), COHORT)
+
+
 def cohort_activation_triangle_df(src: Sources) -> DataFrame:
     sig = global_signups_df(src)
     sizes = cohort_sizes_df(src, sig).select(*COHORT, "signups")

@@ -66,7 +66,7 @@ def nrpd_actuals_df(src: Sources, as_of: dt.date = C.AS_OF, signups: DataFrame |
     m = month_start(as_of)
     sig = (signups if signups is not None else us_signups_df(src)).select(
         "driver_id", "channels", "signup_date", "signup_month")
-    days = trip_day_spread_df(src).join(sig, "driver_id").where(F.col("day") >= F.col("signup_month"))
+    days = trip_day_spread_df(src, sig).where(F.col("day") >= F.col("signup_month"))
     days = (days.withColumn("increments_from_signup", age_increment("signup_date", "day"))
             .withColumn("month", F.add_months("signup_month", F.col("increments_from_signup") - 1))
             .where(F.col("month") <= date_lit(add_months_py(m, -1))))
@@ -126,10 +126,14 @@ def cpd_forecast_by_risk_df(src: Sources, as_of: dt.date = C.AS_OF) -> DataFrame
 
 
 def bin_costs(store: DataFrame) -> DataFrame:
-    """Static cost per trip day of each risk bin from the forecast store (exact repeats once)."""
-    return (store.where(F.col("measure") == "bin_cost")
-            .select(F.col("risk_bin").alias("monaco_bin"), F.col("value").alias("total_cost_per_trip_day"))
-            .distinct())
+    """Static cost per trip day per risk bin: one row per known bin (at most nine rows).
+
+    Exact repeats count once; should a bin carry two values, their mean is used.
+    """
+    return (store.where((F.col("measure") == "bin_cost") & F.col("risk_bin").isin(*C.ALL_BINS))
+            .select("risk_bin", "value").distinct()
+            .groupBy(F.col("risk_bin").alias("monaco_bin"))
+            .agg(F.avg("value").alias("total_cost_per_trip_day")))
 
 
 def cpd_actuals(spark: SparkSession, base: str, as_of: dt.date = C.AS_OF) -> DataFrame:

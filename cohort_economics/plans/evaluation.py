@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_economics import config as C
-from cohort_economics.functions.expressions import date_lit, safe_div
+from cohort_economics.functions.expressions import date_lit, month_start, safe_div
 from cohort_economics.operators.relational import abs_pct_error, long_series, previous_months_forecasts
+from cohort_economics.plans.attribution import us_signups_df
+from cohort_economics.plans.cohorts import guest_halo
 from cohort_economics.plans.costs import monthly_cost_facts_df, nrpd_actuals_df
 from cohort_economics.plans.curves import paid_days_forecast_df
 from cohort_economics.plans.risk_mix import risk_mix_actuals_df
+from cohort_economics.plans.targets import store_measure
 from cohort_economics.plans.trips import trip_economics_df
 from cohort_economics.sources.tables import Sources
 
@@ -96,24 +99,32 @@ def nrpd_accuracy_df(nrpd_cmp: DataFrame, n: int = 10, period: str = PERIOD) ->
     return _scorecard(nrpd_cmp.join(F.broadcast(top), "channels", "left_semi"), n, period)
 
 
-def profit_comparison_df(src: Sources, as_of: dt.date = C.AS_OF) -> DataFrame:
-    """Monthly contribution profit per trip by channel beside two naive forecasts.
+def profit_comparison_df(trips: DataFrame, signups: DataFrame, halo: DataFrame, store: DataFrame,
+                         as_of: dt.date = C.AS_OF) -> DataFrame:
+    """Actual profit per signup (with halo) per channel, cohort and increment beside two forecasts.
 
-    Profit per trip is contribution over trips of each trip-end month; trips is the
-    volume that ranks channels.
+    The new forecast (v2) is the stored one; rows of one cohort and increment add up. The
+    old one (v1) is naive: what the cohort of the month before earned at the same age.
+    Only increments that ended before month M count.
     """
-    facts = monthly_cost_facts_df(trip_economics_df(src, as_of))
-    monthly = (facts.groupBy("channels", F.col("trip_end_month").alias("forecast_month"))
-               .agg(F.sum("contribution_profit").alias("_pcp"), F.sum("trips").alias("trips"))
-               .withColumn("pcp_actual", safe_div("_pcp", "trips")))
-    out = previous_months_forecasts(monthly, ["channels"], "forecast_month", "pcp_actual",
-                                    "pcp_forecast_v1", "pcp_forecast_v2")
-    return out.select("channels", "forecast_month", "trips", "pcp_actual", "pcp_forecast_v1", "pcp_forecast_v2",
-                      abs_pct_error("pcp_forecast_v1", "pcp_actual").alias("MAPE_v1"),
-                      abs_pct_error("pcp_forecast_v2", "pcp_actual").alias("MAPE_v2"))
-
-
-def profit_accuracy_df(profit_cmp: DataFrame, n: int = 10, period: str = "2024-01 ~ 2024-06") -> DataFrame:
+    keys = ["channels", "signup_month", "increments_from_signup"]
+    sizes = (signups.join(halo, ["driver_id", "channels"], "left").groupBy("channels", "signup_month")
+             .agg(F.count(F.lit(1)).alias("_n"), F.coalesce(F.avg("guest_halo"), F.lit(1.0)).alias("_halo")))
+    earned = (trips.where(F.col("signup_date") <= F.col("trip_end_date")).groupBy(*keys)
+              .agg(F.sum("contribution_profit").alias("_profit"), F.count(F.lit(1)).alias("trips")))
+    actual = (earned.join(sizes, ["channels", "signup_month"])
+              .where(F.add_months("signup_month", F.col("increments_from_signup")) < date_lit(month_start(as_of)))
+              .select(*keys, "trips", (F.col("_profit") / F.col("_n") * F.col("_halo")).alias("pcp_actual")))
+    stored = store_measure(store, "pcp_per_signup_halo").groupBy(*keys).agg(F.sum("value").alias("pcp_forecast_v2"))
+    before = actual.select("channels", F.add_months("signup_month", 1).alias("signup_month"), "increments_from_signup",
+                           F.col("pcp_actual").alias("pcp_forecast_v1"))
+    return actual.join(stored, keys).join(before, keys, "left").select(
+        *keys, "trips", "pcp_actual", "pcp_forecast_v1", "pcp_forecast_v2",
+        abs_pct_error("pcp_forecast_v1", "pcp_actual").alias("MAPE_v1"),
+        abs_pct_error("pcp_forecast_v2", "pcp_actual").alias("MAPE_v2"))
+
+
+def profit_accuracy_df(profit_cmp: DataFrame, n: int = 10, period: str = PERIOD) -> DataFrame:
     top = top_channels(profit_cmp, "trips", n)
     return _scorecard(profit_cmp.join(F.broadcast(top), "channels", "left_semi"), n, period)
 
@@ -198,7 +209,11 @@ def nrpd_accuracy(spark: SparkSession, base: str, n: int = 10, period: str = PER
 
 def profit_accuracy(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """Profit-per-trip forecast scorecard over the top channels by mean trips."""
-    return profit_accuracy_df(profit_comparison_df(Sources(spark, base)), n)
+    src = Sources(spark, base)
+    signups = us_signups_df(src)
+    compared = profit_comparison_df(trip_economics_df(src, signups=signups), signups, guest_halo(src.signup_attribution),
+                                    src.forecast_store)
+    return profit_accuracy_df(compared.where(F.col("signup_month") >= date_lit(SCORE_FROM)), n)
 
 
 def cpd_series(spark: SparkSession, base: str) -> DataFrame:

@@ -27,15 +27,10 @@ def stored_nrpd_forecast_df(store: DataFrame) -> DataFrame:
 
 
 def stored_targets_df(store: DataFrame) -> DataFrame:
-    """Past acquisition targets as stored: profit per signup with halo over increments 1..12.
-
-    The store keeps each issued target as its per-increment profit per signup with halo;
-    a cohort's target is their sum over the 12 increments of the payback horizon.
-    """
-    rows = store_measure(store, "pcp_per_signup_halo").where(F.col("increments_from_signup").between(1, 12))
-    return (rows.groupBy("channels", "signup_month")
-            .agg(F.sum("value").alias("pcp_per_signup_with_halo"),
-                 F.count(F.lit(1)).alias("increments")))
+    """Past acquisition targets as stored: profit per signup with halo, one row per distinct stored row."""
+    return store_measure(store, "pcp_per_signup_halo").select(
+        "forecast_month", "channels", "signup_month", "month", "increments_from_signup",
+        F.col("value").alias("pcp_per_signup_with_halo"))
 
 
 def stored_profit_forecast(spark: SparkSession, base: str) -> DataFrame:

@@ -113,9 +113,9 @@ def profit_per_signup_df(paid_days: DataFrame, store: DataFrame, halo: DataFrame
         (F.col("nrpd_forecast_v2") * ratio).alias("nrpd_forecast_v2_weighted"))
 
 
-def targets_df(per_signup: DataFrame) -> DataFrame:
-    """Sum per channel; a channel whose terms are all NULL sums to 0, its cost stays NULL."""
-    zero = F.lit(0.0)
+def targets_df(per_signup: DataFrame, unknown: float | None = 0.0) -> DataFrame:
+    """Sum per channel; a channel whose terms are all NULL gets ``unknown``, its cost stays NULL."""
+    zero = F.lit(unknown).cast("double")
     return per_signup.groupBy("channels").agg(
         F.coalesce(F.sum("nrpd_forecast_v2_weighted"), zero).alias("nrpd_forecast_v2_weighted"),
         F.max("cost_per_day").alias("cost_per_day"),
@@ -194,10 +194,11 @@ def acquisition_targets(spark: SparkSession, base: str, as_of: dt.date = C.AS_OF
     The target cohort defaults to the month after as_of's month, the first cohort the
     forecast projects from anchors alone. NRPD and cost per day come from the stored
     v2 forecasts, or from forecast CSV files when ``nrpd_csv`` / ``cpd_csv`` are given.
+    A channel without any known term has no target (NULL).
     """
     tm = target_month or add_months_py(month_start(as_of), 1)
     src = Sources(spark, base)
     nrpd, cpd = forecast_inputs(spark, nrpd_csv, cpd_csv)
     per = profit_per_signup_df(forecast_paid_days_for_target(src, as_of, tm), src.forecast_store,
                                src.channel_halo, tm, nrpd, cpd)
-    return write_report(spark, targets_df(per), out_dir, "acquisition_targets")
+    return write_report(spark, targets_df(per, unknown=None), out_dir, "acquisition_targets")

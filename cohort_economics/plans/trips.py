@@ -70,7 +70,7 @@ def latest_profit_df(profit: DataFrame) -> DataFrame:
 
 def current_profit(src: Sources) -> DataFrame:
     """The current profit row per reservation, stored once per job (several stages join it)."""
-    return src.shared("latest_profit", ("reservation_profit",), lambda: latest_profit_df(src.reservation_profit))
+    return src.shared("latest_profit", ("reservation_profit",), lambda: latest_profit_df(src.reservation_profit).drop("versions"))
 
 
 def paid_claim_flags(claims: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def trip_economics_df(src: Sources, as_of: dt.date = C.AS_OF,
         launch = launch & ((F.col("channels") != ch) | (F.col("signup_month") >= date_lit(first)))
     sig = sig.where(launch)
     platform = resolve_platform_df(src.signup_attribution).select("driver_id", "platform")
-    trips = (per_res.join(sig, "driver_id").join(platform, "driver_id", "left"))
+    # Guests first, one row each: trips then join once, and adaptive execution can split a hot guest.
+    trips = per_res.join(sig.join(platform, "driver_id", "left"), "driver_id")
     net = _zero_null("gaap_net_revenue")
     parts = [_zero_null(src_col).alias(out) for out, src_col in COST_PARTS.items()]
     total = sum((_zero_null(src_col) for src_col in COST_PARTS.values()), F.lit(0.0))
@@ -122,17 +123,24 @@ def trip_economics_df(src: Sources, as_of: dt.date = C.AS_OF,
         total.alias("total_costs"))
 
 
-def trip_day_spread_df(src: Sources) -> DataFrame:
-    """Each reservation's net revenue spread evenly over its paid days (one row per day)."""
-    res = distinct_reservations(src.reservations).select(
+def trip_day_spread_df(src: Sources, guests: DataFrame | None = None) -> DataFrame:
+    """Each reservation's net revenue spread evenly over its paid days (one row per day).
+
+    With ``guests`` (one row per driver_id), only their reservations count, and days carry
+    the guests' columns. Reservations join before they become days, so the join moves fewer rows.
+    """
+    res = distinct_reservations(src.reservations.where(F.col("paid_days") >= 1)).select(
         "reservation_id", "driver_id", "paid_days",
         F.coalesce("trip_start_ts", "current_start_ts").alias("_start"),
         is_valid_trip().cast("int").alias("valid"))
     profit = current_profit(src).select("reservation_id", "gaap_net_revenue")
-    joined = res.join(profit, "reservation_id").where(F.col("paid_days") >= 1)
+    joined = res.join(profit, "reservation_id")
+    if guests is not None:
+        joined = joined.join(guests, "driver_id")
     days = expand_days(joined, "_start", "paid_days", "day")
     return days.select("reservation_id", "driver_id", "day", "paid_days", "valid",
-                       (F.col("gaap_net_revenue") / F.col("paid_days")).alias("net_revenue"))
+                       (F.col("gaap_net_revenue") / F.col("paid_days")).alias("net_revenue"),
+                       *([c for c in guests.columns if c != "driver_id"] if guests is not None else []))
 
 
 def risk_bins(spark: SparkSession, base: str) -> DataFrame:

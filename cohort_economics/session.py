@@ -34,8 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test session), one is set under the session's
-    warehouse folder, which is shared storage on a cluster.
+    A local session without one gets a folder under its warehouse. On a cluster that
+    folder could lie on each machine's own disk, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -69,9 +71,3 @@ def materialize(spark: SparkSession, df, name: str):
     path = job_dir(spark, f"shared/{name}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that must touch a local path."""
-    return path[5:] if path.startswith("file:") else path
-

@@ -11,7 +11,6 @@ the source offsets, so a stopped job resumes where it left off.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,10 +103,10 @@ def reservation_stream(spark: SparkSession, path: str, max_files: int | None = N
     reader = spark.readStream.schema(RESERVATIONS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path[5:] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        reader = reader.option("pathGlobFilter", os.path.basename(local))
-        path = os.path.dirname(local)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isFile():
+        reader = reader.option("pathGlobFilter", place.getName())
+        path = place.getParent().toString()
     # Keep the declared columns only: partition-style subfolders (k=v) would add columns.
     return reader.parquet(path).select(*RESERVATIONS.fieldNames())
 
