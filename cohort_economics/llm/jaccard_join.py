@@ -4,8 +4,9 @@ Every text is the set of its distinct runs of words. If two sets are similar eno
 rarest few shingles of both, their prefixes, share one. So only documents that share a
 prefix shingle are compared, if their lengths, the place of the shingle in both and the
 spread of the rest allow the similarity. Each remaining pair is verified once on whole
-texts. Equal sets count as one, and a large group of near copies is compared in blocks
-that return a spanning forest, never all pairs.
+texts. Equal sets count as one. A large group of near copies is compared in blocks that have
+some members in common, and only what these leave apart is compared with the whole group.
+Blocks return a spanning forest, never all pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from cohort_economics.sources.tables import table_path
 COUNTERS = 1 << 20
 LARGE_GROUP = 32
 GROUP_BLOCK = 512
+PIVOTS = 32
 BROADCAST_ROWS = 1_000_000
 _PART = 4096
 
@@ -128,8 +130,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
 
 
-def _forest(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join all documents of a block that similarity joins, one fewer than documents in each group."""
+def _forest(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of a block's documents: per document, the one that it was reached from, and the first of its group.
+
+    The first document of a group was reached from itself.
+    """
     tokens, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.cumsum(times > 1) - 1
     row, kept = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), times[place] > 1
@@ -145,32 +150,68 @@ def _forest(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
     sizes = np.array([len(s) for s in sets])
     both = sizes[:, None] + sizes[None, :]
     linked = common.astype(np.int64) * (100 + percent) >= percent * both
-    links, new = [], np.ones(len(sets), bool)
+    parents, firsts, new = np.arange(len(sets)), np.arange(len(sets)), np.ones(len(sets), bool)
     for root in range(len(sets)):
         if new[root]:
             new[root], edge = False, [root]
             while edge:
                 at = edge.pop()
                 found = np.flatnonzero(linked[at] & new)
-                new[found] = False
-                links += [(int(nodes[at]), int(nodes[k])) for k in found]
+                new[found], parents[found], firsts[found] = False, at, root
                 edge += found.tolist()
-    return links
+    return parents, firsts
 
 
 def _group_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links inside large groups, given as the columns ``hub`` and ``node``, found block by block."""
-    sizes = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / GROUP_BLOCK).cast("int").alias("blocks"))
-    own = members.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    dealt = own.select("hub", "node", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    """Links inside large groups, given as the columns ``hub`` and ``node``; a link to itself means nothing.
+
+    Every member is compared within one block, and a few members, the pivots, are in all blocks
+    of their group. Members that links join to the group's most frequent pivot are settled.
+    Only the others are compared with the whole group, so near copies of one text cost time
+    in proportion to their number.
+    """
+    n, place = F.col("n"), F.xxhash64("node")
+    own = (members.join(members.groupBy("hub").agg(F.count(F.lit(1)).alias("n")), "hub")
+           .withColumn("blocks", F.ceil(n / GROUP_BLOCK).cast("int"))
+           .withColumn("pivot", F.pmod(F.xxhash64(F.lit(PIVOTS), "node"), F.ceil(n / PIVOTS)) == 0))
+    blocks = F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
+        F.array(F.pmod(place, F.col("blocks")).cast("int")))
+
+    def settle(table: pa.Table) -> pa.Table:
+        nodes, pivot = table["node"].to_numpy(), table["pivot"].to_numpy()
+        parents, firsts = _forest(list(_sets(table["text"], size)), percent)
+        none = np.iinfo(np.int64).max
+        least = np.full(len(nodes), none)
+        np.minimum.at(least, firsts[pivot], nodes[pivot])
+        joined = least[firsts]
+        return pa.table({"hub": table["hub"], "node": nodes, "parent": nodes[parents],
+                         "joined": pa.array(joined, mask=joined == none), "blocks": table["blocks"]})
+
+    near = materialize(members.sparkSession, own.select("hub", "node", "pivot", "blocks", F.explode(blocks).alias("block"))
+                       .join(texts, "node").groupBy("hub", "block")
+                       .applyInArrow(settle, "hub long, node long, parent long, joined long, blocks int"), "group_blocks")
+
+    joined = near.where("blocks > 1").groupBy("hub", "node").agg(F.min("joined").alias("joined"))
+    most = (joined.where("joined IS NOT NULL").groupBy("hub", "joined").count()
+            .groupBy("hub").agg(F.max(F.struct("count", "joined"))["joined"].alias("most")))
+    parted = joined.join(most, "hub", "left").select(
+        "hub", "node", F.coalesce(F.col("joined") != F.col("most"), F.lit(True)).alias("apart"))
+    counts = parted.groupBy("hub").agg(
+        F.ceil(F.count_if("apart") / GROUP_BLOCK).cast("int").alias("apart_blocks"),
+        F.ceil(F.count_if(~F.col("apart")) / GROUP_BLOCK).cast("int").alias("other_blocks")).where("apart_blocks > 0")
+    apart, first, rest = F.col("apart"), F.col("apart_blocks"), F.col("other_blocks")
+    block = F.when(apart, F.pmod(place, first)).otherwise(first + F.pmod(place, F.greatest(rest, F.lit(1)))).cast("int")
+    met = F.sequence(F.lit(0), F.when(apart, first + rest).otherwise(first) - 1)
+    dealt = parted.join(counts, "hub").select("hub", "node", block.alias("block"), F.explode(met).alias("other"))
     dealt = dealt.select("hub", "node", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
 
     def link(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
-        found = _forest(nodes, list(_sets(table["text"], size)), percent)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+        parents, _ = _forest(list(_sets(table["text"], size)), percent)
+        return pa.table({"a": nodes, "b": nodes[parents]})
 
-    return dealt.join(texts, "node").groupBy("hub", "one", "two").applyInArrow(link, "a long, b long")
+    across = dealt.join(texts, "node").groupBy("hub", "one", "two").applyInArrow(link, "a long, b long")
+    return near.selectExpr("node AS a", "parent AS b").unionByName(across)
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -58,6 +58,28 @@ def test_near_duplicates_match_all_pairs(spark, size, percent):
     assert [r["doc_id"] for r in found if r["keep"]] == sorted(set(group))
 
 
+def test_large_groups_keep_every_link_between_blocks(spark, monkeypatch):
+    """Small blocks, and made-up texts that drift apart: neighbours are similar, the ends of the chain are not."""
+    monkeypatch.setattr(jaccard_join, "GROUP_BLOCK", 16)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 2)
+    shared = [f"s{i}" for i in range(60)]
+    chains = [[" ".join(shared + [f"{c}{k}" for k in range(i, i + 40)]) for i in range(0, 160, 4)] for c in "abc"]
+    texts = [t for chain in chains for t in chain]
+    order = random.Random(1).sample(range(len(texts)), len(texts))
+    documents = spark.createDataFrame([(0, i, texts[k]) for i, k in enumerate(order)], "hub long, node long, text string")
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in (texts[k].split() for k in order)]
+    group = list(range(len(order)))
+    for i in range(len(order)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) == 3
+    links = jaccard_join._group_links(documents.select("hub", "node"), documents.select("node", "text"), 3, 80)
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert [found[i] for i in range(len(group))] == group
+
+
 def test_near_duplicates_of_nothing(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
