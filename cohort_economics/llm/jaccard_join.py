@@ -250,10 +250,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
 
     needed = pairs.selectExpr("a AS node").unionByName(pairs.selectExpr("b AS node")).unionByName(groups.select("node")).distinct()
     wanted = materialize(spark, nodes.join(needed, "node").select("node", "doc_id", "text_key"), "compared_sets")
-    lookup = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    sets = wanted.count()
+    lookup = F.broadcast(wanted) if sets <= BROADCAST_ROWS else wanted
     texts = materialize(spark, documents.join(lookup, documents["doc_id"].eqNullSafe(wanted["doc_id"])
                                               & (documents["text_key"] == wanted["text_key"]))
-                        .select("node", "text").dropDuplicates(["node"]), "compared_texts")
+                        .select("node", "text"), "compared_texts")
+    if texts.count() > sets:  # rows that repeat both doc_id and text
+        texts = materialize(spark, texts.dropDuplicates(["node"]), "distinct_compared_texts")
     links = _verified(pairs, texts, size, percent).unionByName(_group_links(groups, texts, size, percent))
     found = connected_components(links)
 
