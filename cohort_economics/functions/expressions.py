@@ -7,7 +7,7 @@ code generation; none is a Python UDF.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,12 +75,6 @@ def model_age(days: str | Column, width: int = C.MODEL_BUCKET_DAYS) -> Column:
     return _div_plus(col_or(days), width, 0)
 
 
-def months_between_starts(later: str | Column, earlier: str | Column) -> Column:
-    """Whole calendar months between two month starts (month index difference)."""
-    a, b = col_or(later), col_or(earlier)
-    return ((F.year(a) * 12 + F.month(a)) - (F.year(b) * 12 + F.month(b))).cast("int")
-
-
 def closed_increment(signup_month: str | Column, inc: str | Column, cutoff: dt.date) -> Column:
     """The cohort's calendar month at this increment lies before ``cutoff``."""
     return F.add_months(col_or(signup_month), col_or(inc) - 1) < date_lit(cutoff)
@@ -132,7 +126,3 @@ def seasonal_factor(month_col: str | Column) -> Column:
     """Seasonal factor of the calendar month of a date."""
     arr = F.array(*[F.lit(v) for v in C.SEASONAL_FACTORS])
     return F.element_at(arr, F.month(col_or(month_col)))
-
-
-def in_values(c: str | Column, values: Iterable[str]) -> Column:
-    return col_or(c).isin(*list(values))

@@ -43,28 +43,11 @@ def share_of_total(df: DataFrame, keys: Sequence[str], value: str, out: str) ->
     return df.withColumn(out, safe_div(F.col(value), F.sum(value).over(w)))
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(out, F.sum(value).over(w))
-
-
 def previous_value(keys: Sequence[str], order: str, value: str) -> Column:
     """Value of the previous present row of the group (NULL for the first)."""
     return F.lag(value).over(Window.partitionBy(*keys).orderBy(order))
 
 
-def step_ratio(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
-               first_value: float | None = 1.0, first_order: int = 1) -> DataFrame:
-    """value / previous row's value; ``first_value`` at ``order == first_order``.
-
-    NULL when there is no previous row or it is 0.
-    """
-    ratio = safe_div(F.col(value), previous_value(keys, order, value))
-    if first_value is not None:
-        ratio = F.when(F.col(order) == first_order, F.lit(first_value)).otherwise(ratio)
-    return df.withColumn(out, ratio)
-
-
 def expand_days(df: DataFrame, start: str | Column, n_days: str | Column, out: str = "day") -> DataFrame:
     """One row per day from ``start`` through ``start + n_days - 1``; none when n_days < 1.
 
@@ -76,12 +59,6 @@ def expand_days(df: DataFrame, start: str | Column, n_days: str | Column, out: s
     return df.withColumn(out, F.explode(days))
 
 
-def month_offsets(df: DataFrame, month: str, offsets: Sequence[int], out: str) -> DataFrame:
-    """Copy each row to the months ``month + k`` for every k in offsets (a band join)."""
-    arr = F.array(*[F.add_months(F.col(month), k) for k in offsets])
-    return df.withColumn(out, F.explode(arr))
-
-
 def previous_months_forecasts(df: DataFrame, keys: Sequence[str], month: str, value: str,
                               prev_out: str, mean3_out: str) -> DataFrame:
     """Naive forecasts of a monthly series, by calendar month (gaps respected).

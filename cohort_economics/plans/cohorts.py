@@ -223,8 +223,11 @@ def cohort_activation_triangle_df(src: Sources) -> DataFrame:
         *COHORT_INC, "signups", "activations", "accumulated_activations")
 
 
-def approx_cohort_active_guests_df(src: Sources, as_of: dt.date = C.AS_OF, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct active guests per cohort cell (same cells as revenue)."""
+def approx_cohort_active_guests_df(src: Sources, as_of: dt.date = C.AS_OF, precision: int = 14) -> DataFrame:
+    """Estimate of distinct active guests per cohort cell (same cells as revenue).
+
+    A cell's sketch starts small and is near exact for few guests; its error stays near 1% at any size.
+    """
     act = customer_activation_df(src)
     m = month_start(as_of)
     res = _guest_reservations(src, act).select(
@@ -237,7 +240,7 @@ def approx_cohort_active_guests_df(src: Sources, as_of: dt.date = C.AS_OF, rsd:
            .where(closed_increment("signup_month", "increments_from_signup", m)))
     counted = F.col("_valid") & (F.col("revenue_category") == "rental_revenue")
     return led.groupBy(*COHORT_INC).agg(
-        F.approx_count_distinct(F.when(counted, F.col("driver_id")), rsd).cast("double")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(counted, F.col("driver_id")), precision)).cast("double")
         .alias("active_guests_approx"))
 
 

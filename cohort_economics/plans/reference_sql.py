@@ -596,55 +596,3 @@ STREAM_RESERVATION_CHANGES = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY reservation_id ORDER BY modified DESC NULLS LAST) AS rn
   FROM (SELECT DISTINCT * FROM reservations)) WHERE rn = 1"""
-
-QUERIES = {
-    "us_signups": US_SIGNUPS,
-    "global_signups": GLOBAL_SIGNUPS,
-    "session_signups": SESSION_SIGNUPS,
-    "resolve_platform": RESOLVE_PLATFORM,
-    "risk_bins": RISK_BINS,
-    "channel_halo_pairs": CHANNEL_HALO_PAIRS,
-    "latest_reservation_profit": LATEST_RESERVATION_PROFIT,
-    "customer_activation": CUSTOMER_ACTIVATION,
-    "cohort_sizes": COHORT_SIZES,
-    "cohort_activations": COHORT_ACTIVATIONS,
-    "cohort_searches": COHORT_SEARCHES,
-    "cohort_marketing_cost": COHORT_MARKETING_COST,
-    "cohort_activation_triangle": COHORT_ACTIVATION_TRIANGLE,
-    "cohort_revenue": COHORT_REVENUE,
-    "cohort_costs": COHORT_COSTS,
-    "trip_economics": TRIP_ECONOMICS,
-    "cpd_actuals": CPD_ACTUALS,
-    "cpd_actuals_by_risk": CPD_ACTUALS_BY_RISK,
-    "monthly_cost_facts": MONTHLY_COST_FACTS,
-    "risk_mix_actuals": RISK_MIX_ACTUALS,
-    "trip_day_spread": TRIP_DAY_SPREAD,
-    "nrpd_actuals": NRPD_ACTUALS,
-    "stored_profit_forecast": STORED_PROFIT_FORECAST,
-    "stored_nrpd_forecast": STORED_NRPD_FORECAST,
-    "ltr_curve": LTR_CURVE,
-    "activation_curve": ACTIVATION_CURVE,
-    "convolve_curves": CONVOLVE_CURVES,
-    "prediction_coverage": PREDICTION_COVERAGE,
-    "first_trip_nrpd": FIRST_TRIP_NRPD,
-    "model_paid_days_curve": MODEL_PAID_DAYS_CURVE,
-    "roll_forward": ROLL_FORWARD,
-    "profit_per_signup": PROFIT_PER_SIGNUP,
-    "targets_from_paid_days": TARGETS_FROM_PAID_DAYS,
-    "nrpd_comparison": NRPD_COMPARISON,
-    "nrpd_series": NRPD_SERIES,
-    "nrpd_accuracy": NRPD_ACCURACY,
-    "cpd_comparison": CPD_COMPARISON,
-    "cpd_series": CPD_SERIES,
-    "cpd_by_risk_series": CPD_BY_RISK_SERIES,
-    "risk_mix_comparison": RISK_MIX_COMPARISON,
-    "risk_mix_series": RISK_MIX_SERIES,
-    "risk_mix_accuracy": RISK_MIX_ACCURACY,
-    "low_risk_share": LOW_RISK_SHARE,
-    "seasonality_index": SEASONALITY_INDEX,
-    "adjust_risk_mix": ADJUST_RISK_MIX,
-    "ingest_reservations": INGEST_RESERVATIONS,
-    "ingest_revenue_ledger": INGEST_REVENUE_LEDGER,
-    "stream_reservation_changes": STREAM_RESERVATION_CHANGES,
-    "stream_cohort_costs": CPD_ACTUALS,
-}

@@ -65,12 +65,12 @@ LEDGER_TABLE_SCHEMA = T.StructType(SCHEMAS["revenue_ledger"].fields
 def ingest_revenue_ledger(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Load the ledger into ``<out>/revenue_ledger`` partitioned by month; quarantine the rest.
 
-    Rows are sorted by month within each task before the write, so a task keeps one
-    open file at a time instead of one per month.
+    Rows are brought together by month before the write, large months in several tasks,
+    so the number of files follows the size of the table.
     """
     out = out_dir or job_dir(spark, "ingest_revenue_ledger")
     accepted, rejected = clean_ledger(read_table(spark, base, "revenue_ledger"))
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    (accepted.sortWithinPartitions("revenue_month").write.mode("overwrite")
+    (accepted.hint("rebalance", F.col("revenue_month")).sortWithinPartitions("revenue_month").write.mode("overwrite")
      .partitionBy("revenue_month").parquet(f"{out}/revenue_ledger"))
     return spark.read.schema(LEDGER_TABLE_SCHEMA).parquet(f"{out}/revenue_ledger")

@@ -87,7 +87,8 @@ class Sources:
         self.spark = spark
         self.base = base
         self.overrides = dict(overrides or {})
-        self._shared: dict[str, tuple[tuple[str, ...], DataFrame]] = {}
+        self._shared: dict[str, DataFrame] = {}
+        self._origin: tuple[Sources, str] | None = None
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
@@ -98,16 +99,20 @@ class Sources:
         """A derived table that several stages of one job use, computed and stored once.
 
         The first call builds and stores it under the session's checkpoint folder;
-        later calls on this ``Sources`` (or on one made by :meth:`with_table` that
-        replaced none of ``inputs``) return the stored table.
+        later calls return the stored table. ``inputs`` names the tables it is made from.
+        Sources made by :meth:`with_table` have it in common with their origin, unless
+        they replaced one of these.
         """
+        if self._origin and self._origin[1] not in inputs:
+            return self._origin[0].shared(name, inputs, build)
         if name not in self._shared:
-            self._shared[name] = (inputs, materialize(self.spark, build(), name))
-        return self._shared[name][1]
+            self._shared[name] = materialize(self.spark, build(), name)
+        return self._shared[name]
 
     def with_table(self, name: str, df: DataFrame) -> "Sources":
+        """The same tables, but ``name`` replaced by ``df``."""
         out = Sources(self.spark, self.base, {**self.overrides, name: df})
-        out._shared = {k: v for k, v in self._shared.items() if name not in v[0]}
+        out._origin = self, name
         return out
 
     @cached_property

@@ -2,9 +2,10 @@
 
 Reservation changes arrive as a stream (Structured Streaming over the
 reservations folder). Each micro-batch is merged into a keyed table with
-``foreachBatch``; the merged table is written as a new committed version named by
-the batch id (see :mod:`cohort_economics.sources.versioned`), so a replayed batch
-rewrites the same version instead of applying twice. The stream checkpoint keeps
+``foreachBatch``: its changes are written as a committed version named by the batch id
+(see :mod:`cohort_economics.sources.versioned`), so a replayed batch rewrites the same
+version instead of applying twice. Every few batches the changes are merged into a
+whole table. The stream checkpoint keeps
 the source offsets, so a stopped job resumes where it left off.
 """
 
@@ -12,19 +13,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohort_economics import config as C
 from cohort_economics.functions.expressions import safe_div
-from cohort_economics.plans.trips import PROFIT_COLUMNS, trip_economics_df
+from cohort_economics.plans.trips import trip_economics_df
 from cohort_economics.session import job_dir
 from cohort_economics.sources.tables import SCHEMAS, Sources, table_path
 from cohort_economics.sources.versioned import VersionedStore
 
 RESERVATIONS = SCHEMAS["reservations"]
-PROFIT_TABLE = T.StructType(SCHEMAS["reservation_profit"].fields + [T.StructField("versions", T.LongType())])
+MERGE_AFTER = 16
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CPD_KEYS = ["channels", "signup_month", "increments_from_signup"]
 CPD_STATE = T.StructType([
     T.StructField("channels", T.StringType()), T.StructField("signup_month", T.DateType()),
@@ -33,15 +36,16 @@ CPD_STATE = T.StructType([
 ])
 
 
-def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: str, *more: Column) -> DataFrame:
     """The row with the greatest ``order`` per key (NULL order loses; equal order rows are copies).
 
-    A grouped ``max`` of a struct, combined map-side before the shuffle.
+    ``more`` are named aggregates of all rows of the key. A grouped ``max`` of a struct, combined
+    map-side before the shuffle.
     """
     cols = [c for c in df.columns if c != key]
     picked = df.groupBy(key).agg(F.max(F.struct(F.col(order).isNotNull().alias("_has"), F.col(order).alias("_o"),
-                                               *[F.col(c) for c in cols])).alias("_r"))
-    return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+                                               *[F.col(c) for c in cols])).alias("_r"), *more)
+    return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols], *picked.columns[2:])
 
 
 def upsert_latest(current: DataFrame | None, changes: DataFrame, key: str, order: str) -> DataFrame:
@@ -50,49 +54,41 @@ def upsert_latest(current: DataFrame | None, changes: DataFrame, key: str, order
     return latest_per_key(merged, key, order)
 
 
-def merge_profit_versions(current: DataFrame | None, seen: DataFrame | None,
-                          rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge profit rows into the current-profit table and the log of (id, load time) seen.
-
-    Re-applying rows already merged changes nothing; versions counts distinct load
-    times per reservation.
-    """
-    keys = rows.select("reservation_id", "loaded_at").distinct()
-    seen_all = keys if seen is None else seen.unionByName(keys).distinct()
-    payload = rows.select(*PROFIT_COLUMNS)
-    base = payload if current is None else current.select(*PROFIT_COLUMNS).unionByName(payload)
-    latest = latest_per_key(base, "reservation_id", "loaded_at")
-    counts = seen_all.groupBy("reservation_id").agg(F.count(F.lit(1)).alias("versions"))
-    return latest.join(counts, "reservation_id").select(*PROFIT_TABLE.fieldNames()), seen_all
-
-
 def latest_reservation_profit(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
-    """Merge the profit extract into the current-profit table keyed by reservation_id.
+    """Merge the profit extract into the profit table and return its current row per reservation_id.
 
     ``state_dir`` names the table's home; a run with the same folder merges into what
-    earlier runs committed, so re-running, or adding older versions, is safe.
+    earlier runs committed, so re-running, or adding older loads, is safe. A run writes
+    only its own rows; every ``MERGE_AFTER`` runs the whole table is written. ``versions``
+    counts the distinct load times of a reservation.
     """
+    schema = SCHEMAS["reservation_profit"]
     store = VersionedStore(spark, state_dir or job_dir(spark, "latest_reservation_profit"))
     last = store.latest()
-    seen_schema = T.StructType([T.StructField("reservation_id", T.LongType()),
-                                T.StructField("loaded_at", T.TimestampNTZType())])
-    current = store.read("profit", PROFIT_TABLE, last)
-    seen = store.read("loaded", seen_schema, last)
+    parts, version = store.parts(last), (last or 0) + 1
+    whole = len(parts) in (0, MERGE_AFTER)
     rows = Sources(spark, base).reservation_profit
-    table, seen_all = merge_profit_versions(current, seen, rows)
-    version = (last or 0) + 1
-    store.write("loaded", seen_all, version)
-    store.write("profit", table, version)
-    store.commit(version)
-    return store.read("profit", PROFIT_TABLE, version)
-
-
-def _run_stream(stream: DataFrame, handler, checkpoint: str, max_files: int | None) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    if parts and whole:
+        rows = store.read_parts("profit", schema, parts).unionByName(rows).distinct()
+    store.write("profit", rows, version)
+    store.commit(version, whole)
+    return latest_per_key(store.read_parts("profit", schema, store.parts(version)), "reservation_id", "loaded_at",
+                          F.count_distinct(F.struct("loaded_at")).alias("versions"))
+
+
+def _run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Process all that the source holds now; keyed state lives on disk, not in executor memory."""
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (stream.writeStream.foreachBatch(handler)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def reservation_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -117,23 +113,27 @@ def stream_reservation_changes(spark: SparkSession, base: str, state_dir: str |
 
     The latest ``modified`` wins and an older change never rolls a row back. The source
     is a folder (or file) of reservation rows; ``state_dir`` holds the stream checkpoint
-    and the table, so calling again with the same folder resumes after a stop.
+    and the table, so calling again with the same folder resumes after a stop. A batch
+    writes only its own rows; every ``MERGE_AFTER`` batches the whole table is written.
     """
     root = state_dir or job_dir(spark, "stream_reservation_changes")
     store = VersionedStore(spark, f"{root}/table")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        current = store.read("reservations", RESERVATIONS, store.latest(before=version))
+        parts = store.parts(store.latest(before=version))
+        whole = len(parts) in (0, MERGE_AFTER)
+        current = store.read_parts("reservations", RESERVATIONS, parts) if parts and whole else None
         store.write("reservations", upsert_latest(current, batch, "reservation_id", "modified"), version)
-        store.commit(version)
+        store.commit(version, whole)
 
     _run_stream(reservation_stream(spark, source or table_path(base, "reservations"), max_files), upsert,
-                f"{root}/checkpoint", max_files)
-    latest = store.latest()
-    if latest is None:
+                f"{root}/checkpoint")
+    parts = store.parts(store.latest())
+    if not parts:
         return spark.createDataFrame([], RESERVATIONS)
-    return store.read("reservations", RESERVATIONS, latest)
+    table = store.read_parts("reservations", RESERVATIONS, parts)
+    return table if len(parts) == 1 else latest_per_key(table, "reservation_id", "modified").select(table.columns)
 
 
 def cpd_partial(src: Sources, new_reservations: DataFrame, as_of: dt.date) -> DataFrame:
@@ -172,7 +172,7 @@ def stream_cohort_costs(spark: SparkSession, base: str, as_of: dt.date = C.AS_OF
         store.commit(version)
 
     stream = reservation_stream(spark, source or table_path(base, "reservations"), max_files)
-    _run_stream(stream.dropDuplicates(["reservation_id"]), add_batch, f"{root}/checkpoint", max_files)
+    _run_stream(stream.dropDuplicates(["reservation_id"]), add_batch, f"{root}/checkpoint")
     latest = store.latest()
     sums = (store.read("sums", CPD_STATE, latest) if latest is not None
             else spark.createDataFrame([], CPD_STATE))

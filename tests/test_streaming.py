@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohort_economics.plans import cohorts, costs
@@ -42,6 +43,30 @@ def test_change_stream_resumes_and_latest_change_wins(spark):
     assert {r.reservation_id: (r.current_status, r.paid_days) for r in again.collect()} == got
 
 
+def test_a_crash_before_the_checkpoint_changes_nothing(spark, monkeypatch):
+    """The job stops after a batch is in the table but before the stream knows; batches are merged every second time."""
+    monkeypatch.setattr(upserts, "MERGE_AFTER", 2)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, state = f"{work}/changes", f"{work}/state"
+    commit = upserts.VersionedStore.commit
+
+    def commit_and_crash(store, version, whole=True):
+        commit(store, version, whole)
+        raise RuntimeError("made-up crash")
+
+    for day in range(1, 6):
+        rows = [_res(day, TS(2024, 1, day), 1, 1.0), _res(1, TS(2024, 2, day), 1, float(day)),
+                _res(2, TS(2023, 1, 9 - day), 1, 7.0 if day > 1 else 1.0)]
+        spark.createDataFrame(rows, SCHEMAS["reservations"]).coalesce(1).write.parquet(f"{source}/part={day}")
+        monkeypatch.setattr(upserts.VersionedStore, "commit", commit_and_crash)
+        with pytest.raises(Exception, match="made-up crash"):
+            upserts.stream_reservation_changes(spark, "unused", state_dir=state, source=source)
+        monkeypatch.setattr(upserts.VersionedStore, "commit", commit)
+        out = upserts.stream_reservation_changes(spark, "unused", state_dir=state, source=source)
+        assert {r.reservation_id: r.paid_days for r in out.collect()} == {
+            **{k: 1.0 for k in range(1, max(day, 2) + 1)}, 1: float(day)}
+
+
 def test_streamed_cost_per_day_equals_batch(spark, small):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source, state = f"{work}/reservations", f"{work}/state"
@@ -70,4 +95,4 @@ def test_approx_active_guests_close_to_exact(spark, small):
     assert len(approx) == len(exact)
     for r in approx:
         want = exact[(r.country, r.channels, r.signup_month, r.increments_from_signup)]
-        assert abs(r.active_guests_approx - want) <= max(1.0, 0.05 * want)
+        assert abs(r.active_guests_approx - want) <= 0.05 * want
