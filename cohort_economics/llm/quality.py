@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_economics.llm.broadcasts import shared_value
-from cohort_economics.llm.text import SPACES, SpanHasher, mix, row_blocks, utf8, word_hashes
+from cohort_economics.llm.text import SPACES, SpanHasher, lower_case, mix, row_blocks, utf8, word_hashes
 from cohort_economics.sources.tables import table_path
 
 GRADES = 3
@@ -48,24 +48,40 @@ def _byte_marks() -> np.ndarray:
     return table
 
 
+class BeginningHasher(SpanHasher):
+    """Hashes of the first ``size`` bytes of each word, A-Z lower-cased: inflected words often share them."""
+
+    def __init__(self, size: int):
+        super().__init__(lower_case())
+        self.size = size
+
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return super().__call__(data, starts, np.minimum(ends, starts + self.size))
+
+
 _SHAPES = SpanHasher(_byte_marks())
+_BEGINNINGS = [BeginningHasher(4), BeginningHasher(6)]
 _NOT_LETTERS = np.array([byte < 128 and not chr(byte).isalpha() for byte in range(256)])
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed features of each row: their numbers, values and the row bounds.
 
-    A feature is a run of letters without regard to case, the pattern of letters and signs of a
-    word, or the repetition of the word before. Words count by presence, so one abusive
-    word weighs as much in a long text as in a short one. Patterns and repetitions count
-    by their share of the text, which is smoothed for texts of a few words.
+    A feature is a run of letters without regard to case, the beginning of such a run, the pattern
+    of letters and signs of a word, or the repetition of the word before. Words and beginnings
+    count by presence, so one abusive word weighs as much in a long text as in a short
+    one. Patterns and repetitions count by their share of the text, which is smoothed for
+    texts of a few words.
     """
     words, word_bounds = word_hashes(data, offsets, _NOT_LETTERS)
+    beginnings = [word_hashes(data, offsets, _NOT_LETTERS, hasher)[0] for hasher in _BEGINNINGS]
     shapes, bounds = word_hashes(data, offsets, SPACES, _SHAPES)
     numbers, values, sizes = [], [], []
     for row, (first, last) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-        own = words[word_bounds[row]:word_bounds[row + 1]]
-        present = np.unique(own % np.uint64(FEATURES - 1)).astype(np.int64) + 1
+        begin, end = word_bounds[row:row + 2]
+        own = words[begin:end]
+        present = np.unique(np.concatenate([own, *(some[begin:end] for some in beginnings)]))
+        present = np.unique(present % np.uint64(FEATURES - 1)).astype(np.int64) + 1
         kinds, times = np.unique(mix(shapes[first:last]) % np.uint64(FEATURES - 1), return_counts=True)
         repeats = np.count_nonzero(own[1:] == own[:-1])
         numbers += [present, kinds.astype(np.int64) + 1, [0]]
@@ -75,8 +91,19 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
             np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
 
+def _steepest(numbers: np.ndarray, values: np.ndarray, rows: np.ndarray, curvature: np.ndarray) -> float:
+    """Largest curvature of the loss in any direction of the weights, by power iteration, with a margin."""
+    direction, size = np.bincount(numbers, minlength=FEATURES).astype(float), 0.0
+    for _ in range(20):
+        direction /= max(np.linalg.norm(direction), 1e-12)
+        positions = np.bincount(rows, weights=direction[numbers] * values, minlength=len(curvature))
+        direction = np.bincount(numbers, weights=(curvature * positions)[rows] * values, minlength=FEATURES)
+        size = np.linalg.norm(direction)
+    return 1.05 * size
+
+
 def _fit(numbers: np.ndarray, values: np.ndarray, bounds: np.ndarray, grades: np.ndarray,
-         passes: int = 800, sparsity: float = 5e-4) -> OrdinalModel:
+         passes: int = 600, sparsity: float = 5e-4) -> OrdinalModel:
     """Maximum likelihood of the grades with few non-zero weights, by accelerated proximal gradient steps.
 
     Rare grades weigh more. Features of fewer than ``LEAST_TEXTS`` texts keep weight zero:
@@ -93,7 +120,7 @@ def _fit(numbers: np.ndarray, values: np.ndarray, bounds: np.ndarray, grades: np
     balance /= balance.sum()
     start = np.clip(np.array([(grades >= g).mean() for g in range(1, GRADES)]), 0.01, 0.99)
     thresholds = np.log((1 - start) / start)
-    step = 4 / (1 + np.sum(balance * np.bincount(rows, weights=values ** 2, minlength=len(grades))))
+    step = 1 / (0.5 + _steepest(numbers, values, rows, balance * np.where((grades > 0) & (grades < GRADES - 1), 0.5, 0.25)))
     weights = ahead = np.zeros(FEATURES)
     ahead_thresholds, speed, none = thresholds, 1.0, np.zeros((len(grades), 1))
     for _ in range(passes):
