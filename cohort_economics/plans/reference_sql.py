@@ -596,3 +596,54 @@ STREAM_RESERVATION_CHANGES = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY reservation_id ORDER BY modified DESC NULLS LAST) AS rn
   FROM (SELECT DISTINCT * FROM reservations)) WHERE rn = 1"""
+
+COST_MATURITY = f"""WITH {RES},
+ended AS (SELECT reservation_id, CAST(trip_end_ts AS DATE) AS end_day FROM res
+          WHERE is_ever_booked = 1 AND current_status NOT IN (2, 11)
+            AND CAST(trip_end_ts AS DATE) <= DATE '2024-10-15' - 360),
+loads AS (SELECT reservation_id, end_day, loaded_at,
+                 coalesce(protection_total, 0) + coalesce(liability_total, 0) + coalesce(customer_support, 0)
+                 + coalesce(payment_processing, 0) + coalesce(incidental_bad_debt, 0)
+                 + coalesce(chargeback_plus_fee, 0) + coalesce(valet, 0) AS cost
+          FROM reservation_profit JOIN ended USING (reservation_id) WHERE loaded_at < TIMESTAMP '2024-10-15'),
+final AS (SELECT * FROM loads
+          QUALIFY row_number() OVER (PARTITION BY reservation_id ORDER BY loaded_at DESC, cost DESC) = 1),
+ages AS (SELECT CAST(range AS INTEGER) AS age_months FROM range(13)),
+known AS (SELECT reservation_id, age_months, loaded_at, cost FROM loads, ages
+          WHERE loaded_at < end_day + 30 * age_months
+          QUALIFY row_number() OVER (PARTITION BY reservation_id, age_months ORDER BY loaded_at DESC, cost DESC) = 1)
+SELECT age_months, count(f.reservation_id) AS trips, count(k.reservation_id) AS trips_loaded,
+       count(*) FILTER (k.loaded_at = f.loaded_at AND k.cost = f.cost) AS trips_final,
+       sum(coalesce(k.cost, 0)) / nullif(sum(f.cost), 0) AS known_share,
+       sum(abs(coalesce(k.cost, 0) - f.cost)) / nullif(sum(f.cost), 0) AS error_share
+FROM ages LEFT JOIN final f ON true LEFT JOIN known k USING (reservation_id, age_months)
+GROUP BY age_months"""
+
+MODEL_CALIBRATION = f"""WITH {_ACTIVATION}, {_LTR_ROWS}, {_ACT_ROWS}, {_SPREAD.removeprefix(RES + ', ')},
+scored AS (
+  SELECT 'activation' AS model, r.channels, month_since_signup AS age, pred_p AS predicted,
+         CASE WHEN a.activation_date <= u.signup_date + 28 * month_since_signup THEN 1.0 ELSE 0.0 END AS observed
+  FROM arows r JOIN us u USING (driver_id) LEFT JOIN act a USING (driver_id)
+  WHERE u.signup_date + 28 * month_since_signup < DATE '2024-10-15'
+  UNION ALL
+  SELECT 'ltr', r.channels, month_since_first_trip, ltr,
+         coalesce((SELECT sum(s.net_revenue) FROM spread s WHERE s.driver_id = r.driver_id
+                   AND s.day <= CAST(t.trip_end_ts AS DATE) + r.days_since_first_trip_end), 0)
+  FROM lrows r JOIN act a USING (driver_id) JOIN res t ON t.reservation_id = a.activation_id
+  WHERE ltr IS NOT NULL AND CAST(t.trip_end_ts AS DATE) + r.days_since_first_trip_end < DATE '2024-10-15')
+SELECT model, channels, age, count(*) AS predictions, avg(predicted) AS predicted_mean, avg(observed) AS observed_mean,
+       avg(predicted) - avg(observed) AS bias
+FROM scored GROUP BY ALL"""
+
+# The stored forecasts of revenue and cost per day; those per cohort rest on the profit triangle.
+STORED_RATE_BACKTEST = f"""WITH {_CPD_CMP}, {_NRPD.removeprefix(f'{US}, {RES}, {PROFIT},')},
+stored AS (SELECT DISTINCT * FROM forecast_store WHERE coalesce(month >= forecast_month, true)),
+pairs AS (
+  SELECT s.measure, s.channels, s.value AS forecast, n.nrpd AS actual
+  FROM stored s JOIN nr n USING (channels, month, increments_from_signup) WHERE measure IN ('nrpd_v2', 'stored_nrpd')
+  UNION ALL
+  SELECT s.measure, s.channels, s.value, c.w_cpd_actual
+  FROM stored s JOIN ccmp c ON c.channels = s.channels AND c.forecast_month = s.month WHERE measure = 'cpd_v2')
+SELECT measure, channels, count(*) AS pairs, avg(forecast) AS mean_forecast, avg(actual) AS mean_actual,
+       avg(abs(forecast - actual) / abs(actual)) AS mape
+FROM pairs WHERE forecast IS NOT NULL AND actual <> 0 GROUP BY ALL"""
