@@ -4,13 +4,14 @@ Every word is hidden in turn and predicted from the words on both sides. The log
 of these probabilities, added up, score a text: natural text scores high, shuffled or
 broken text low. A small network, trained in numpy, predicts the class of the hidden word;
 corpus counts give the word within its class. Frequent words are classes of their own,
-others share one with words about as frequent.
+others share one with words about as frequent. The counts of all words stay a table: tasks
+hold those of frequent words, and the others are joined to the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +32,32 @@ _EDGE, _RARE = 0, 1
 
 @dataclass(frozen=True)
 class WordModel:
-    """Known words as sorted hashes, their classes, and log-probabilities of classes and of words in them."""
+    """Frequent words as sorted hashes, their classes, and log-probabilities of classes and of words in them.
+
+    ``rest`` is the logarithm of how often all other words occur together.
+    """
 
     words: np.ndarray
     classes: np.ndarray
     within: np.ndarray
-    rare: float
+    rest: float
     between: np.ndarray | None = None
 
-    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class and log-probability within the class of each word; words not known share the class of rare words."""
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class of each word, its log-probability there but for the count of a rare word, and whether it is rare."""
         if not len(self.words):
-            return np.full(len(words), _RARE), np.full(len(words), self.rare)
+            return np.full(len(words), _RARE), np.full(len(words), -self.rest), np.ones(len(words), bool)
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         known = self.words[place] == words
-        return np.where(known, self.classes[place], _RARE), np.where(known, self.within[place], self.rare)
+        return np.where(known, self.classes[place], _RARE), np.where(known, self.within[place], -self.rest), ~known
+
+
+@dataclass(frozen=True)
+class Likelihood:
+    """What is sent to every task, and the table of how often each word occurs."""
+
+    words: WordModel
+    counts: DataFrame
 
 
 def _windows(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -75,13 +87,13 @@ def _count(documents: DataFrame, numbers, name: str) -> DataFrame:
     return documents.select("text").mapInArrow(count, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
 
 
-def _vocabulary(documents: DataFrame) -> WordModel:
+def _vocabulary(documents: DataFrame) -> Likelihood:
     """Classes and in-class probabilities from the counts of every word of the corpus."""
     counts = materialize(documents.sparkSession, _count(documents, lambda words, _: words.view(np.int64), "word"),
                          "word_counts")
-    every = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).first()
+    total = counts.agg(F.sum("n")).first()[0] or 0
     # Only so many words can have this share of all words, however many tasks look for them.
-    known = (counts.where(F.col("n") * (4 * WORDS) >= (every["n"] or 0)).orderBy(F.desc("n"), "word")
+    known = (counts.where(F.col("n") * (4 * WORDS) >= total).orderBy(F.desc("n"), "word")
              .limit(WORDS).toArrow())
     n = known["n"].to_numpy().astype(float)
     rank = np.arange(len(n))
@@ -91,7 +103,8 @@ def _vocabulary(documents: DataFrame) -> WordModel:
     within = np.log(n / np.bincount(classes, weights=n, minlength=CLASSES)[classes]) if len(n) else n
     words = known["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    return WordModel(words[order], classes[order], within[order], -float(np.log(max(1, (every["kinds"] or 0) - len(n) + 1))))
+    rest = float(np.log(total - n.sum() + 1))
+    return Likelihood(WordModel(words[order], classes[order], within[order], rest), counts)
 
 
 def _train(counts: np.ndarray, passes: int = 120, rate: float = 0.04) -> np.ndarray:
@@ -129,46 +142,60 @@ def _train(counts: np.ndarray, passes: int = 120, rate: float = 0.04) -> np.ndar
     return predict()[1].astype(np.float32).ravel()
 
 
-def fit(documents: DataFrame) -> WordModel:
-    """Learn from every word of the ``text`` column; the driver gets counts of a bounded number of kinds."""
-    words = _vocabulary(documents)
-    shared = shared_value(documents.sparkSession, words)
+def fit(documents: DataFrame) -> Likelihood:
+    """Learn from every word of the ``text`` column; the driver gets the counts of frequent words only."""
+    found = _vocabulary(documents)
+    words, shared = found.words, shared_value(documents.sparkSession, found.words)
     windows = _count(documents, lambda found, bounds: _windows(shared.value.look_up(found)[0], bounds), "place").toArrow()
     counts = np.zeros(CLASSES ** 3)
     counts[windows["place"].to_numpy()] = windows["n"].to_numpy()
-    return WordModel(words.words, words.classes, words.within, words.rare, _train(counts.reshape(-1, CLASSES)))
+    return replace(found, words=replace(words, between=_train(counts.reshape(-1, CLASSES))))
 
 
-def score(documents: DataFrame, model: WordModel) -> DataFrame:
+def score(documents: DataFrame, model: Likelihood, keep_text: bool = True) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` and ``mean_log_probability`` to documents with a ``text`` column.
 
     Logarithms are natural. A null text, or one without words, has no tokens, likelihood 0
-    and a null mean. Columns of the same names are replaced.
+    and a null mean. A word that the corpus lacks counts as half an occurrence. Columns of
+    the same names are replaced.
     """
     documents = documents.drop("n_tokens", "log_likelihood", "mean_log_probability")
-    shared = shared_value(documents.sparkSession, model)
+    shared = shared_value(documents.sparkSession, model.words)
     names = documents.columns
+    kept = [name for name in names if keep_text or name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             data, offsets = utf8(batch.column(names.index("text")))
             tokens, total = np.zeros(len(offsets) - 1, np.int64), np.zeros(len(offsets) - 1)
+            joined, ends = [np.zeros(0, np.int64)], np.zeros(len(offsets), np.int64)
             for first, last in row_blocks(offsets):
                 words, bounds = word_hashes(data, offsets[first:last + 1])
-                classes, within = model.look_up(words)
+                classes, within, rare = model.look_up(words)
                 sums = np.concatenate([[0], np.cumsum(model.between[_windows(classes, bounds)] + within)])
                 tokens[first:last], total[first:last] = np.diff(bounds), np.diff(sums[bounds])
-            mean = np.where(tokens > 0, total / np.maximum(tokens, 1), np.nan)
+                joined.append(words[rare].view(np.int64))
+                ends[first + 1:last + 1] = ends[first] + np.concatenate([[0], np.cumsum(rare)])[bounds[1:]]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(tokens), pa.array(total), pa.array(mean, from_pandas=True)],
-                [*names, "n_tokens", "log_likelihood", "mean_log_probability"])
-
-    kinds = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in documents.schema.fields)
-    return documents.mapInArrow(run, f"{kinds}, n_tokens long, log_likelihood double, mean_log_probability double")
+                [*(batch.column(names.index(name)) for name in kept), pa.array(tokens), pa.array(total),
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(joined)))],
+                [*kept, "n_tokens", "log_likelihood", "_rare"])
+
+    kinds = "".join(f"`{name.replace('`', '``')}` {documents.schema[name].dataType.simpleString()}, " for name in kept)
+    # Stored, so that each text has one number however often its rows are read.
+    found = materialize(documents.sparkSession, documents.mapInArrow(
+        run, f"{kinds}n_tokens long, log_likelihood double, _rare array<long>").withColumn(
+        "_text", F.monotonically_increasing_id()), "scored_texts")
+    own = (found.select("_text", F.explode("_rare").alias("word")).join(model.counts, "word", "left")
+           .groupBy("_text").agg(F.sum(F.log(F.coalesce("n", F.lit(0.5)))).alias("_own")))
+    total = F.col("log_likelihood") + F.coalesce("_own", F.lit(0.0))
+    return found.join(own, "_text", "left").select(
+        *(F.col(f"`{name.replace('`', '``')}`") for name in kept), "n_tokens", total.alias("log_likelihood"),
+        F.when(F.col("n_tokens") > 0, total / F.col("n_tokens")).alias("mean_log_probability"))
 
 
 def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     """Pseudo-likelihood of every document under a model of the whole corpus."""
     documents = spark.read.parquet(table_path(base, "documents")).select("doc_id", "text")
-    return score(documents, fit(documents)).drop("text")
+    return score(documents, fit(documents), keep_text=False)

@@ -85,3 +85,13 @@ def test_likelihood_prefers_texts_in_their_own_order(spark, documents):
     assert rows[0]["log_likelihood"] == 0 and rows[0]["mean_log_probability"] is None
     empty = documents.limit(0)
     assert pseudo_likelihood.score(empty, pseudo_likelihood.fit(empty)).count() == 0
+
+
+def test_likelihood_of_rare_words_follows_their_own_counts(spark):
+    # Made-up texts: two words that are rare among three million others.
+    filler = spark.range(300).select(F.expr("repeat('so it goes on and on ', 1700)").alias("text"))
+    rare = spark.createDataFrame([("seldom",)] * 8 + [("hardly",)], "text string")
+    model = pseudo_likelihood.fit(filler.unionByName(rare))
+    rows = pseudo_likelihood.score(spark.createDataFrame([("seldom",), ("hardly",), ("never",)], "text string"), model)
+    found = {r["text"]: r["log_likelihood"] for r in rows.collect()}
+    assert found["seldom"] > found["hardly"] + 1 and found["hardly"] > found["never"] + 0.5
