@@ -1,11 +1,13 @@
 """Scoring of texts by masked pseudo-likelihood.
 
-Every word is hidden in turn and predicted from the words on both sides. The logarithms
+Every word is hidden in turn and predicted from three words on each side. The logarithms
 of these probabilities, added up, score a text: natural text scores high, shuffled or
-broken text low. A small network, trained in numpy, predicts the class of the hidden word;
-corpus counts give the word within its class. Frequent words are classes of their own,
-others share one with words about as frequent. The counts of all words stay a table: tasks
-hold those of frequent words, and the others are joined to the texts.
+broken text low. A word's probability is its share of the corpus times what a small network
+makes of its neighbours, scaled so that all words add up to one. The network, trained in
+numpy on every text, gives each word a vector as neighbour and one as the hidden word: the
+sum of two rows of a fixed table, which hardly any two words have in common. The counts of
+all words stay a table: tasks hold those of frequent words, and the others are joined to
+the texts.
 """
 
 from __future__ import annotations
@@ -23,33 +25,49 @@ from cohort_economics.llm.text import row_blocks, utf8, word_hashes
 from cohort_economics.session import materialize
 from cohort_economics.sources.tables import table_path
 
-CLASSES = 128
-OWN_CLASS = 96
 WORDS = 1 << 16
-HIDDEN = 32
-_EDGE, _RARE = 0, 1
+ROWS = 1 << 15
+WIDTH = 24
+SIDE = 3
+ROUNDS = 4
+_PLACES = 2 * ROWS
+_EDGE = np.uint64(0)
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """Frequent words as sorted hashes, their classes, and log-probabilities of classes and of words in them.
+    """Frequent words as sorted hashes, the logarithms of their shares, and the network.
 
-    ``rest`` is the logarithm of how often all other words occur together.
+    ``rest`` is the logarithm of how many words the corpus has. ``scale`` holds words that
+    stand for the whole corpus, and ``shares`` how much of it each stands for.
     """
 
     words: np.ndarray
-    classes: np.ndarray
-    within: np.ndarray
+    known: np.ndarray
     rest: float
-    between: np.ndarray | None = None
+    scale: np.ndarray
+    shares: np.ndarray
+    weights: np.ndarray | None = None
 
-    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Class of each word, its log-probability there but for the count of a rare word, and whether it is rare."""
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithm of each word's share, but for the count of a rare word, and whether it is rare."""
         if not len(self.words):
-            return np.full(len(words), _RARE), np.full(len(words), -self.rest), np.ones(len(words), bool)
+            return np.full(len(words), -self.rest), np.ones(len(words), bool)
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         known = self.words[place] == words
-        return np.where(known, self.classes[place], _RARE), np.where(known, self.within[place], -self.rest), ~known
+        return np.where(known, self.known[place], -self.rest), ~known
+
+    def gains(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """By how much the neighbours raise the logarithm of each word's probability."""
+        line, places = _line_up(words, bounds)
+        out = np.zeros(len(line) - 2 * SIDE, np.float32)
+        scale = _vectors(self.weights, self.scale, ROWS)
+        for first in range(0, len(out), 4096):
+            part = line[first:first + 4096 + 2 * SIDE]
+            _, hidden = _hidden(self.weights, part)
+            own = np.einsum("ij,ij->i", hidden, _vectors(self.weights, part[SIDE:-SIDE], ROWS))
+            out[first:first + 4096] = own - np.log(np.exp(hidden @ scale.T) @ self.shares)
+        return out[places - SIDE]
 
 
 @dataclass(frozen=True)
@@ -60,14 +78,34 @@ class Likelihood:
     counts: DataFrame
 
 
-def _windows(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Left neighbour, right neighbour and word, as one number for each word; texts end at an edge."""
-    left, right = np.zeros(len(classes), np.int64), np.zeros(len(classes), np.int64)
-    left[1:], right[:-1] = classes[:-1], classes[1:]
-    filled = np.diff(bounds) > 0
-    left[bounds[:-1][filled]] = _EDGE
-    right[bounds[1:][filled] - 1] = _EDGE
-    return (left * CLASSES + right) * CLASSES + classes
+def _line_up(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts in one line, with edges around each text, and where each word stands."""
+    places = np.arange(len(words)) + SIDE * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
+    line = np.full(len(words) + SIDE * max(2, len(bounds)), _EDGE)
+    line[places] = words
+    return line, places
+
+
+def _rows(words: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    last = np.uint64(ROWS - 1)
+    return (words & last).astype(np.int64) + start, (words >> np.uint64(32) & last).astype(np.int64) + start
+
+
+def _vectors(weights: np.ndarray, words: np.ndarray, start: int = 0) -> np.ndarray:
+    first, second = _rows(words, start)
+    return weights[first] + weights[second]
+
+
+def _hidden(weights: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of all words, and the hidden layer for each word with neighbours on both sides."""
+    vectors, size = _vectors(weights, line), len(line) - 2 * SIDE
+    total = np.zeros((size, WIDTH), np.float32)
+    for k in _NEIGHBOURS:
+        total += vectors[k:k + size] * weights[_PLACES + k]
+    return vectors, np.tanh(total)
+
+
+_NEIGHBOURS = [k for k in range(2 * SIDE + 1) if k != SIDE]
 
 
 def _count(documents: DataFrame, numbers, name: str) -> DataFrame:
@@ -87,69 +125,122 @@ def _count(documents: DataFrame, numbers, name: str) -> DataFrame:
     return documents.select("text").mapInArrow(count, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
 
 
-def _vocabulary(documents: DataFrame) -> Likelihood:
-    """Classes and in-class probabilities from the counts of every word of the corpus."""
+def _vocabulary(documents: DataFrame, top: int = 128, drawn: int = 256) -> Likelihood:
+    """Shares of words from the counts of every word of the corpus.
+
+    The ``top`` words stand for themselves when probabilities are scaled; of the others,
+    ``drawn`` are taken by chance in proportion to their counts, or all if there are no more.
+    """
     counts = materialize(documents.sparkSession, _count(documents, lambda words, _: words.view(np.int64), "word"),
                          "word_counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     # Only so many words can have this share of all words, however many tasks look for them.
     known = (counts.where(F.col("n") * (4 * WORDS) >= total).orderBy(F.desc("n"), "word")
              .limit(WORDS).toArrow())
-    n = known["n"].to_numpy().astype(float)
-    rank = np.arange(len(n))
-    bands = CLASSES - OWN_CLASS - 2
-    band = np.minimum((np.log2(np.maximum(rank, OWN_CLASS) / OWN_CLASS) * bands / np.log2(WORDS / OWN_CLASS)).astype(int), bands - 1)
-    classes = np.where(rank < OWN_CLASS, 2 + rank, 2 + OWN_CLASS + band)
-    within = np.log(n / np.bincount(classes, weights=n, minlength=CLASSES)[classes]) if len(n) else n
-    words = known["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    rest = float(np.log(total - n.sum() + 1))
-    return Likelihood(WordModel(words[order], classes[order], within[order], rest), counts)
-
-
-def _train(counts: np.ndarray, passes: int = 120, rate: float = 0.04) -> np.ndarray:
-    """Fit the network to the counts of all windows and return its log-probabilities for every window.
-
-    The hidden layer adds a vector of the left and one of the right neighbour. Adam takes
-    full steps over all windows, weighted by how often they occur.
+    n, words = known["n"].to_numpy().astype(float), known["word"].to_numpy()
+    chance = (F.xxhash64("word").bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
+    others = (counts.where(~F.col("word").isin(words[:top].tolist())).orderBy(-F.log(chance) / F.col("n"))
+              .limit(drawn).toArrow())
+    times = others["n"].to_numpy().astype(float)
+    if len(times) == drawn:
+        times = np.full(drawn, (total - n[:top].sum()) / drawn)
+    scale, shares = np.concatenate([words[:top], others["word"].to_numpy()]), np.concatenate([n[:top], times])
+    order, rest = np.argsort(words.view(np.uint64)), float(np.log(max(1, total)))
+    return Likelihood(WordModel(words.view(np.uint64)[order], np.log(n[order]) - rest, rest, scale.view(np.uint64),
+                                (shares / max(1, total)).astype(np.float32)), counts)
+
+
+def _step(weights: np.ndarray, speed: np.ndarray, line: np.ndarray, dice: np.random.Generator,
+          others: int = 128, rate: float = 0.1) -> None:
+    """Teach the network to tell each word of a line from words drawn from the same line (Adagrad)."""
+    size, middle = len(line) - 2 * SIDE, line[SIDE:-SIDE]
+    inside = middle != _EDGE
+    if not inside.any():
+        return
+    drawn = dice.choice(middle[inside], others)
+    vectors, hidden = _hidden(weights, line)
+    own, other = _vectors(weights, middle, ROWS), _vectors(weights, drawn, ROWS)
+    right, wrong = np.exp(np.einsum("ij,ij->i", hidden, own)), np.exp(hidden @ other.T)
+    share = inside / (right + wrong.sum(1))
+    wrong *= share[:, None]
+    right = (right * share - inside)[:, None]
+    back = (wrong @ other + right * own) * (1 - hidden ** 2)
+    slope, places = np.zeros_like(vectors), np.zeros((2 * SIDE + 1, WIDTH), np.float32)
+    for k in _NEIGHBOURS:
+        slope[k:k + size] += back * weights[_PLACES + k]
+        places[k] = np.einsum("ij,ij->j", back, vectors[k:k + size])
+    own, other = right * hidden, wrong.T @ hidden
+    rows = np.concatenate([*_rows(line, 0), *_rows(middle, ROWS), *_rows(drawn, ROWS), _PLACES + np.arange(2 * SIDE + 1)])
+    slopes = np.concatenate([slope, slope, own, own, other, other, places])
+    order = np.argsort(rows)
+    rows = rows[order]
+    starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    rows, slopes = rows[starts], np.add.reduceat(slopes[order], starts)
+    speed[rows] += np.einsum("ij,ij->i", slopes, slopes) / WIDTH
+    weights[rows] -= np.float32(rate) * slopes / np.sqrt(speed[rows] + np.float32(1e-6))[:, None]
+
+
+def _train(documents: DataFrame, total: int) -> np.ndarray:
+    """Train the network on all texts, a part of them in each round.
+
+    In a round every task learns from its own texts. Then each row of the weights moves by
+    the mean of the tasks' moves, weighted by how much each task learned about it. Small
+    corpora are read several times.
     """
+    spark = documents.sparkSession
     dice = np.random.default_rng(11)
-    total = max(1.0, counts.sum())
-    unigram = np.log((counts.sum(0) + 1) / (total + CLASSES))
-    weights = [dice.normal(0, 0.3, (CLASSES, HIDDEN)), dice.normal(0, 0.3, (CLASSES, HIDDEN)),
-               dice.normal(0, 0.1, (HIDDEN, CLASSES)), unigram]
-    weights, counts = [w.astype(np.float32) for w in weights], counts.astype(np.float32)
-    moments = [[np.zeros_like(w), np.zeros_like(w)] for w in weights]
-    left, right = np.divmod(np.arange(CLASSES ** 2), CLASSES)
-    times = counts.sum(1, keepdims=True, dtype=np.float32)
-
-    def predict() -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(weights[0][left] + weights[1][right])
-        scores = hidden @ weights[2] + weights[3]
-        scores -= scores.max(1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
-    for step in range(1, passes + 1):
-        hidden, chance = predict()
-        error = (np.exp(chance) * times - counts) / np.float32(total)
-        back = (error @ weights[2].T) * (1 - hidden ** 2)
-        back = back.reshape(CLASSES, CLASSES, HIDDEN)
-        for k, slope in enumerate((back.sum(1), back.sum(0), hidden.T @ error, error.sum(0))):
-            moments[k][0] = 0.9 * moments[k][0] + 0.1 * slope
-            moments[k][1] = 0.999 * moments[k][1] + 0.001 * slope ** 2
-            weights[k] = weights[k] - np.float32(rate) * (moments[k][0] / np.float32(1 - 0.9 ** step)) / (
-                np.sqrt(moments[k][1] / np.float32(1 - 0.999 ** step)) + np.float32(1e-9))
-    return predict()[1].astype(np.float32).ravel()
+    weights = dice.normal(0, 0.15, (_PLACES + 2 * SIDE + 1, WIDTH)).astype(np.float32)
+    weights[ROWS:_PLACES], weights[_PLACES:] = 0, 1
+    speed = np.full(len(weights), 0.1, np.float32)
+    repeats, block = int(np.clip(2_000_000 // max(1, total), 1, 8)), 2048
+    numbered = documents.select("text", F.monotonically_increasing_id().alias("row"))
+
+    for turn in range(ROUNDS):
+        shared = shared_value(spark, (weights, speed))
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            before, slow = shared.value
+            weights, speed, dice = before.copy(), slow.copy(), np.random.default_rng(12)
+            for batch in batches:
+                data, offsets = utf8(batch.column("text"))
+                for first, last in row_blocks(offsets):
+                    line, _ = _line_up(*word_hashes(data, offsets[first:last + 1]))
+                    for _ in range(repeats):
+                        for begin in range(0, len(line) - 2 * SIDE, 1024):
+                            _step(weights, speed, line[begin:begin + 1024 + 2 * SIDE], dice)
+            learned, moved = speed - slow, (weights - before).astype(np.float16)
+            for first in range(0, len(weights) if learned.any() else 0, block):
+                yield pa.RecordBatch.from_pydict({"first": [first], "learned": [learned[first:first + block].tobytes()],
+                                                  "moved": [moved[first:first + block].tobytes()]})
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {}
+            for batch in batches:
+                for row in batch.to_pylist():
+                    learned = np.frombuffer(row["learned"], np.float32)
+                    moved = np.frombuffer(row["moved"], np.float16).reshape(-1, WIDTH) * learned[:, None]
+                    old = sums.get(row["first"], (0, 0, 0))
+                    sums[row["first"]] = old[0] + learned, old[1] + moved, old[2] + 1
+            for first, (learned, moved, tasks) in sums.items():
+                moved = moved / np.maximum(learned, np.float32(1e-12))[:, None]
+                yield pa.RecordBatch.from_pydict({"first": [first], "learned": [(learned / np.float32(tasks)).tobytes()],
+                                                  "moved": [moved.astype(np.float32).tobytes()]})
+
+        kinds = "first long, learned binary, moved binary"
+        # As many tasks as run at once: each sends its weights.
+        parts = (numbered.where(F.col("row") % ROUNDS == turn).select("text")
+                 .coalesce(spark.sparkContext.defaultParallelism).mapInArrow(learn, kinds))
+        for row in parts.repartition("first").mapInArrow(add, kinds).toArrow().to_pylist():
+            rows = slice(row["first"], row["first"] + block)
+            speed[rows] += np.frombuffer(row["learned"], np.float32)
+            weights[rows] += np.frombuffer(row["moved"], np.float32).reshape(-1, WIDTH)
+    return weights
 
 
 def fit(documents: DataFrame) -> Likelihood:
-    """Learn from every word of the ``text`` column; the driver gets the counts of frequent words only."""
+    """Learn from every word of the ``text`` column; the driver gets the network and the counts of frequent words."""
     found = _vocabulary(documents)
-    words, shared = found.words, shared_value(documents.sparkSession, found.words)
-    windows = _count(documents, lambda found, bounds: _windows(shared.value.look_up(found)[0], bounds), "place").toArrow()
-    counts = np.zeros(CLASSES ** 3)
-    counts[windows["place"].to_numpy()] = windows["n"].to_numpy()
-    return replace(found, words=replace(words, between=_train(counts.reshape(-1, CLASSES))))
+    return replace(found, words=replace(found.words, weights=_train(documents, round(np.exp(found.words.rest)))))
 
 
 def score(documents: DataFrame, model: Likelihood, keep_text: bool = True) -> DataFrame:
@@ -172,8 +263,8 @@ def score(documents: DataFrame, model: Likelihood, keep_text: bool = True) -> Da
             joined, ends = [np.zeros(0, np.int64)], np.zeros(len(offsets), np.int64)
             for first, last in row_blocks(offsets):
                 words, bounds = word_hashes(data, offsets[first:last + 1])
-                classes, within, rare = model.look_up(words)
-                sums = np.concatenate([[0], np.cumsum(model.between[_windows(classes, bounds)] + within)])
+                share, rare = model.look_up(words)
+                sums = np.concatenate([[0], np.cumsum(share + model.gains(words, bounds))])
                 tokens[first:last], total[first:last] = np.diff(bounds), np.diff(sums[bounds])
                 joined.append(words[rare].view(np.int64))
                 ends[first + 1:last + 1] = ends[first] + np.concatenate([[0], np.cumsum(rare)])[bounds[1:]]

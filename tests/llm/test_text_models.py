@@ -95,3 +95,15 @@ def test_likelihood_of_rare_words_follows_their_own_counts(spark):
     rows = pseudo_likelihood.score(spark.createDataFrame([("seldom",), ("hardly",), ("never",)], "text string"), model)
     found = {r["text"]: r["log_likelihood"] for r in rows.collect()}
     assert found["seldom"] > found["hardly"] + 1 and found["hardly"] > found["never"] + 0.5
+
+
+def test_likelihood_tells_which_equally_frequent_words_belong_together(spark):
+    # Made-up texts: 400 subjects with a verb and an object of their own, all equally frequent.
+    line = "concat('the s', {0}, ' often v', {1}, ' an o', {2}, ' here')"
+    texts = spark.range(60_000).select((F.col("id") * 7919 % 400).alias("k")).select(
+        F.expr(line.format("k", "k", "k")).alias("text"))
+    model = pseudo_likelihood.fit(texts)
+    pairs = spark.range(400).select(F.col("id").alias("k"), ((F.col("id") + 57) % 400).alias("j"))
+    mean = [pseudo_likelihood.score(pairs.select(F.expr(line.format(*words)).alias("text")), model).agg(
+        F.avg("log_likelihood")).first()[0] for words in (("k", "k", "k"), ("k", "j", "k"), ("k", "k", "j"))]
+    assert mean[0] > mean[1] + 3 and mean[0] > mean[2] + 3
