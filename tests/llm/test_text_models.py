@@ -72,6 +72,16 @@ def test_url_parts_rules_and_model(spark):
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
 
 
+def test_unwanted_hosts_are_blocked_without_being_listed_literally(spark):
+    # Made-up addresses.
+    good = [(i, f"http://www.garden{i % 7}.example.com/en/{i}") for i in range(400)]
+    hosts = ["m.casino-win", "free-bets", "www.spam-farm", "online-betting", "megacasinos", "lotteries"]
+    bad = [(1000 + i, f"http://{hosts[i % 6]}.example.com/en/{i}") for i in range(120)]
+    pages = spark.createDataFrame(good + bad, "page_id long, url string")
+    blocked = {r["page_id"] for r in url_filter.filter_urls(pages).where("verdict = 'block'").collect()}
+    assert blocked == {i for i, _ in bad}
+
+
 def test_likelihood_prefers_texts_in_their_own_order(spark, documents):
     model = pseudo_likelihood.fit(documents)
     texts = documents.where("text IS NOT NULL AND n_chars > 500").select(
