@@ -149,12 +149,13 @@ def grade_of(quality: Column, toxic: Column) -> Column:
 def train(rated: DataFrame, texts: int = TRAINING_TEXTS) -> OrdinalModel | None:
     """Learn from the columns ``text`` and ``grade`` (0 to 2); None if no row has both.
 
-    About ``texts`` rated texts, chosen by a hash of the text and used whole, bound the
-    sample. Spark turns them into features; the driver gets those, not the texts.
+    About ``texts`` rated texts, used whole, bound the sample. They are chosen by a hash of
+    ``doc_id``, so that copies of a text are chosen one by one; without ids, by one of the text. Spark turns them into features; the driver gets those, not the texts.
     """
-    rated = rated.where(F.col("text").isNotNull() & F.col("grade").isNotNull()).select("text", "grade")
+    key = "doc_id" if "doc_id" in rated.columns else "text"
+    rated = rated.where(F.col("text").isNotNull() & F.col("grade").isNotNull()).select("text", "grade", F.col(key).alias("key"))
     share = min(1.0, texts / max(1, rated.count()))
-    rated = rated.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000)))
+    rated = rated.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000))).select("text", "grade")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -48,6 +48,13 @@ def test_quality_separates_grades_on_held_out_documents(spark, small):
     assert kept[0] < 0.05 and kept[1] < 0.35 and kept[2] > 0.99
 
 
+def test_quality_sample_holds_its_share_of_copies(spark, monkeypatch):
+    # Made-up ratings: 20,000 copies of one text.
+    rated = spark.range(20_000).selectExpr("id AS doc_id", "'the same text again' AS text", "2 AS grade")
+    monkeypatch.setattr(quality, "_fit", lambda numbers, values, bounds, grades: len(grades))
+    assert 800 < (quality.train(rated, texts=1000) or 0) < 1200
+
+
 def test_quality_of_odd_rows(spark, documents):
     assert quality.train(spark.createDataFrame([], "text string, grade int")) is None
     rows = quality.classify(odd_rows(spark, keep="yes"), None).orderBy("doc_id").collect()
