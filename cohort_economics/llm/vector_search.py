@@ -148,6 +148,11 @@ def _packed_queries(queries: DataFrame, index: MultiIndex) -> DataFrame:
     return queries.mapInArrow(pack, _QUERIES)
 
 
+def trial_queries(queries: DataFrame, rows: int = TRIAL_QUERIES) -> DataFrame:
+    """Queries taken by a hash of their ids, the same ones however the table is stored."""
+    return queries.orderBy(F.xxhash64(F.lit(2), "vec_id"), "vec_id").limit(rows)
+
+
 def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> DataFrame:
     """The ``count`` nearest other vectors by inner product for the rows that ``queries`` selects.
 
@@ -199,8 +204,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> Dat
     for row in index.select("cells").mapInArrow(count_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
         sizes[row["cell"]] = row["n"]
 
-    trials = usable.where(queries & chosen(20 * TRIAL_QUERIES, 2)).coalesce(1)
-    asked = {r["vec_id"]: np.array(r["embedding"], float) for r in trials.limit(TRIAL_QUERIES).collect()}
+    asked = {r["vec_id"]: np.array(r["embedding"], float) for r in trial_queries(usable.where(queries)).collect()}
     trials = usable.where(F.col("vec_id").isin(list(asked)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     true = (_found(index, _packed_queries(trials, MultiIndex(first, second, sizes, np.inf)), count)

@@ -194,3 +194,10 @@ def test_search_finds_the_true_neighbours(spark):
     assert vector_search.nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
     few = vector_search.nearest_vectors(table.where("vec_id < 3"), F.col("vec_id") % 20 == 0).collect()
     assert len(few) == 2
+
+
+def test_trial_queries_do_not_depend_on_the_order_of_rows(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "vec_id")
+    found = [{r["vec_id"] for r in vector_search.trial_queries(table, 50).collect()}
+             for table in (rows, rows.orderBy(F.desc("vec_id")).repartition(7))]
+    assert found[0] == found[1] and len(found[0]) == 50
