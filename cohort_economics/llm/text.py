@@ -149,3 +149,24 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(width):
         runs = runs * np.uint64(_FACTOR) + words[k:len(words) - width + 1 + k]
     return np.unique(mix(runs + np.uint64(width)))
+
+
+def word_blocks(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES,
+                hasher: SpanHasher = _LOWERED) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes, starts and ends of all words in blocks of bounded size, A-Z lower-cased in the hashes."""
+    begin, end = int(offsets[0]), int(offsets[-1])
+    while begin < end:
+        stop = _cut(data, offsets, begin, end, separators)
+        block = data[begin:stop]
+        starts, ends = word_spans(block, offsets, begin, separators)
+        yield hasher(block, starts, ends), starts + begin, ends + begin
+        begin = stop
+
+
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The text of each span, A-Z lower-cased."""
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    places = np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+    text = lower_case()[data[places]]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)])
