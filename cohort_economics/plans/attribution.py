@@ -106,10 +106,27 @@ def paid_signups_df(src: Sources, as_of) -> DataFrame:
         session_halo=C.SESSION_SIGNUP_HALO, month_range=(C.PROFIT_FIRST_COHORT, last)))
 
 
+def _us_guests(src: Sources) -> DataFrame:
+    def build() -> DataFrame:
+        platforms = resolve_platform_df(src.signup_attribution).select("driver_id", F.col("platform").alias("guest_platform"))
+        return choose_signups(src.signup_sessions, src.signup_attribution, ("US",)).join(platforms, "driver_id", "left")
+
+    return src.shared("us_guests", SIGNUP_INPUTS, build)
+
+
 def us_signups_df(src: Sources) -> DataFrame:
     """One signup per US guest (stored once per job: most jobs read it several times)."""
-    return src.shared("us_signups", SIGNUP_INPUTS,
-                      lambda: choose_signups(src.signup_sessions, src.signup_attribution, ("US",)))
+    return _us_guests(src).drop("guest_platform")
+
+
+def us_guests_df(src: Sources) -> DataFrame:
+    """US signups with the one platform that all of a guest's attribution rows agree on.
+
+    Trips join this stored table as it is. Adaptive execution splits a hot guest's partition
+    only if both sides of a join come straight from a shuffle, so nothing may be joined to
+    the guests in the same step.
+    """
+    return _us_guests(src).drop("platform").withColumnRenamed("guest_platform", "platform")
 
 
 def global_signups_df(src: Sources) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from cohort_economics import config as C
 from cohort_economics.functions.expressions import (
     add_months_py, age_increment, date_lit, first_of_month, map_values, month_start, safe_div)
-from cohort_economics.plans.attribution import us_signups_df
+from cohort_economics.plans.attribution import SIGNUP_INPUTS, us_signups_df
 from cohort_economics.plans.trips import trip_economics_df, trip_day_spread_df
 from cohort_economics.sources.tables import Sources
 
+TRIP_INPUTS = (*SIGNUP_INPUTS, "reservations", "reservation_profit", "trip_claims")
 FACT_SUMS = ["paid_days", "net_revenue", "contribution_profit", "gross_revenue", "protection",
              "liability", "customer_support", "payment_processing", "incidental_bad_debt",
              "chargebacks", "valet", "total_costs"]
@@ -61,6 +62,11 @@ def monthly_cost_facts_df(trips: DataFrame) -> DataFrame:
                  *[F.sum(c).alias(c) for c in FACT_SUMS if c != "paid_days"]))
 
 
+def stored_cost_facts(src: Sources, as_of: dt.date = C.AS_OF) -> DataFrame:
+    """The monthly cost facts, stored once per job: trips join their profit and guests a single time."""
+    return src.shared(f"cost_facts_{month_start(as_of)}", TRIP_INPUTS, lambda: monthly_cost_facts_df(trip_economics_df(src, as_of)))
+
+
 def nrpd_actuals_df(src: Sources, as_of: dt.date = C.AS_OF, signups: DataFrame | None = None) -> DataFrame:
     """Net revenue per paid day by channel, calendar month of the cohort age and increment."""
     m = month_start(as_of)
@@ -117,9 +123,8 @@ def trailing_cost_rates_df(facts: DataFrame, as_of: dt.date = C.AS_OF) -> DataFr
 
 def cpd_forecast_by_risk_df(src: Sources, as_of: dt.date = C.AS_OF) -> DataFrame:
     """Each US signup channel gets its cost segment's trailing rates per month and bin."""
-    sig = us_signups_df(src)
-    rates = trailing_cost_rates_df(monthly_cost_facts_df(trip_economics_df(src, as_of, sig)), as_of)
-    channels = sig.select("channels").distinct().withColumn(
+    rates = trailing_cost_rates_df(stored_cost_facts(src, as_of), as_of)
+    channels = us_signups_df(src).select("channels").distinct().withColumn(
         "segment", map_values("channels", C.COST_SEGMENT_MAP, C.DEFAULT_SEGMENT))
     return channels.join(rates, "segment", "left").select(
         "channels", "segment", "month", "monaco_bin", *RATE_PARTS.values(), "total_cost_per_trip_day")
@@ -158,8 +163,7 @@ def nrpd_actuals(spark: SparkSession, base: str, as_of: dt.date = C.AS_OF) -> Da
 
 def trailing_cost_rates(spark: SparkSession, base: str, as_of: dt.date = C.AS_OF) -> DataFrame:
     """Six trailing per-day cost rates and their total by segment, bin and month."""
-    src = Sources(spark, base)
-    return trailing_cost_rates_df(monthly_cost_facts_df(trip_economics_df(src, as_of)), as_of)
+    return trailing_cost_rates_df(stored_cost_facts(Sources(spark, base), as_of), as_of)
 
 
 def cpd_forecast_by_risk(spark: SparkSession, base: str, as_of: dt.date = C.AS_OF) -> DataFrame:

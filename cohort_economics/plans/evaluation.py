@@ -19,7 +19,7 @@ from cohort_economics.functions.expressions import date_lit, month_start, safe_d
 from cohort_economics.operators.relational import abs_pct_error, long_series, previous_months_forecasts
 from cohort_economics.plans.attribution import us_signups_df
 from cohort_economics.plans.cohorts import guest_halo
-from cohort_economics.plans.costs import monthly_cost_facts_df, nrpd_actuals_df
+from cohort_economics.plans.costs import nrpd_actuals_df, stored_cost_facts
 from cohort_economics.plans.curves import paid_days_forecast_df
 from cohort_economics.plans.risk_mix import risk_mix_actuals_df
 from cohort_economics.plans.targets import store_measure
@@ -174,7 +174,7 @@ def _nrpd_cmp(src: Sources) -> DataFrame:
 
 
 def _cpd_cmp(src: Sources) -> DataFrame:
-    return cpd_comparison_df(monthly_cost_facts_df(trip_economics_df(src)))
+    return cpd_comparison_df(stored_cost_facts(src))
 
 
 def _mix_cmp(src: Sources) -> DataFrame:
@@ -208,10 +208,10 @@ def nrpd_accuracy(spark: SparkSession, base: str, n: int = 10, period: str = PER
 
 
 def profit_accuracy(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """Profit-per-trip forecast scorecard over the top channels by mean trips."""
+    """Profit-per-signup forecast scorecard over the top channels by mean trips."""
     src = Sources(spark, base)
     signups = us_signups_df(src)
-    compared = profit_comparison_df(trip_economics_df(src, signups=signups), signups, guest_halo(src.signup_attribution),
+    compared = profit_comparison_df(trip_economics_df(src), signups, guest_halo(src.signup_attribution),
                                     src.forecast_store)
     return profit_accuracy_df(compared.where(F.col("signup_month") >= date_lit(SCORE_FROM)), n)
 
@@ -233,7 +233,7 @@ def risk_mix_series(spark: SparkSession, base: str, bin_: str = "A1") -> DataFra
 
 def cpd_by_risk_series(spark: SparkSession, base: str, bin_: str = "B") -> DataFrame:
     """Chart table of forecast and actual cost per paid day of one risk bin."""
-    return cpd_by_risk_series_df(monthly_cost_facts_df(trip_economics_df(Sources(spark, base))), bin_)
+    return cpd_by_risk_series_df(stored_cost_facts(Sources(spark, base)), bin_)
 
 
 def paid_days_series(spark: SparkSession, base: str) -> DataFrame:

@@ -18,16 +18,16 @@ from cohort_economics.functions.expressions import (
     add_months_py, date_lit, month_start, norm_country, safe_div, ts_ntz_lit)
 from cohort_economics.plans.attribution import us_signups_df
 from cohort_economics.plans.cohorts import customer_activation_df
-from cohort_economics.plans.costs import monthly_cost_facts_df, nrpd_actuals_df
+from cohort_economics.plans.costs import nrpd_actuals_df, stored_cost_facts
 from cohort_economics.plans.curves import activation_rows, ltr_rows
 from cohort_economics.plans.evaluation import cpd_comparison_df
 from cohort_economics.plans.profit import COHORT, COHORT_INC, profit_triangle_df
 from cohort_economics.plans.targets import profit_per_signup_df, stand_in_paid_days, targets_df
 from cohort_economics.plans.trips import (
-    COST_PARTS, distinct_reservations, trip_day_spread_df, trip_economics_df, valid_trips)
-from cohort_economics.session import job_dir
+    COST_PARTS, distinct_reservations, trip_day_spread_df, valid_trips)
+from cohort_economics.session import job_dir, temporary_tables
 from cohort_economics.sources.tables import Sources
-from cohort_economics.sources.versioned import VersionedStore
+from cohort_economics.sources.versioned import MonthlyTable
 
 # Ages after the trip's end, in steps of 30 days, at which its known cost is compared with the final one.
 MATURITY_STEPS = 12
@@ -164,7 +164,7 @@ def stored_forecast_pairs(src: Sources, as_of: dt.date) -> DataFrame:
         nrpd_actuals_df(src, as_of).select("channels", "month", "increments_from_signup", F.col("nrpd").alias("actual")),
         ["channels", "month", "increments_from_signup"])
     cpd = measures("cpd_v2").join(
-        cpd_comparison_df(monthly_cost_facts_df(trip_economics_df(src, as_of))).select(
+        cpd_comparison_df(stored_cost_facts(src, as_of)).select(
             "channels", F.col("forecast_month").alias("month"), F.col("w_cpd_actual").alias("actual")),
         ["channels", "month"])
     closed = F.add_months("signup_month", F.col("increments_from_signup") - 1) < date_lit(
@@ -216,12 +216,11 @@ def acquisition_tracker(spark: SparkSession, base: str, months: tuple[dt.date, .
                         tracker_dir: str | None = None) -> DataFrame:
     """Bring ``months`` of the target tracker up to date and return all months it holds.
 
-    Each month is a part of its own in ``tracker_dir``, so a run replaces its own months only.
+    A run replaces its own months in ``tracker_dir`` only, each as soon as it is complete.
     """
-    src = Sources(spark, base)
-    tracker = VersionedStore(spark, tracker_dir or job_dir(spark, "acquisition_tracker"))
-    for month in months:
-        part = month.year * 100 + month.month
-        tracker.write("targets", tracked_month(src, month), part)
-        tracker.commit(part, whole=False)
-    return tracker.read_parts("targets", TRACKER_SCHEMA, tracker.committed())
+    tracker = MonthlyTable(spark, tracker_dir or job_dir(spark, "acquisition_tracker"), TRACKER_SCHEMA)
+    with temporary_tables(spark):
+        src = Sources(spark, base)
+        for month in months:
+            tracker.replace(month, tracked_month(src, month))
+    return tracker.read()

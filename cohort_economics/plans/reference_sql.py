@@ -579,6 +579,115 @@ SELECT r.channels, CAST(r.trip_end_month + INTERVAL 1 MONTH AS DATE) AS forecast
             ELSE 0 END AS distribution_final
 FROM rma r JOIN g USING (channels, trip_end_month)"""
 
+# The platform pool whose risk mix a channel follows, and the pool whose cost rates it gets.
+_MIX_SEGMENT = """CASE
+  WHEN channels IN ('Google_UAC_Android', 'Google_UAC_iOS', 'Tiktok', 'Apple', 'Snapchat') THEN 'all app'
+  WHEN channels IN ('Google_Discovery', 'Google_Desktop', 'Google_Desktop_Brand', 'Microsoft_Desktop', 'Kayak_Desktop',
+    'Kayak_Desktop_Core', 'Kayak_Desktop_Front_Door', 'Kayak_Desktop_Compare', 'Autorental_Desktop') THEN 'all desktop'
+  WHEN channels IN ('Google_Mobile', 'Google_Mobile_Brand', 'Microsoft_Mobile', 'Kayak_Mobile', 'Kayak_Mobile_Core',
+    'Kayak_Mobile_Front_Door', 'Autorental_Mobile', 'Hopper') THEN 'all mobile' ELSE 'all paid' END"""
+_COST_SEGMENT = f"""CASE WHEN channels IN ('Google_Desktop', 'Google_Mobile') THEN channels
+  WHEN channels IN ('Kayak_Carousel', 'Delta', 'Capital_One', 'Mediaalpha', 'Expedia') THEN 'all web'
+  WHEN channels IN ('Free_Google', 'Free_Microsoft', 'Free_Other') THEN 'all free' ELSE {_MIX_SEGMENT} END"""
+_FREE = "channels IN ('Free_Google', 'Free_Microsoft', 'Free_Other')"
+
+# Cost per paid day over the trips that ended 11 to 4 months before each month, for every pool of trips.
+_RATES = f"""{_TRIPS},
+pools AS (SELECT CASE WHEN {_FREE} THEN 'all free' ELSE channels END AS segment, * FROM te
+          UNION ALL SELECT 'all paid', * FROM te WHERE NOT {_FREE}
+          UNION ALL SELECT 'all desktop', * FROM te WHERE platform = 'Desktop web'
+          UNION ALL SELECT 'all mobile', * FROM te WHERE platform = 'Mobile web'
+          UNION ALL SELECT 'all android', * FROM te WHERE platform = 'Android native'
+          UNION ALL SELECT 'all ios', * FROM te WHERE platform = 'iOS native'
+          UNION ALL SELECT 'all web', * FROM te WHERE platform IN ('Desktop web', 'Mobile web')
+          UNION ALL SELECT 'all app', * FROM te WHERE platform IN ('Android native', 'iOS native')
+          UNION ALL SELECT 'all google', * FROM te WHERE channels IN ('Google_Desktop', 'Google_Mobile')
+          UNION ALL SELECT 'all', * FROM te),
+months AS (SELECT CAST(range AS DATE) AS month FROM range(DATE '2018-01-01', DATE '2024-10-02', INTERVAL 1 MONTH)),
+monthly AS (SELECT segment, risk_bin AS monaco_bin, date_trunc('month', trip_end_date) AS ended, sum(paid_days) AS paid_days,
+                   sum(protection) AS protection, sum(liability) AS liability, sum(customer_support) AS customer_support,
+                   sum(payment_processing) AS payment_processing, sum(incidental_bad_debt) AS incidental_bad_debt,
+                   sum(chargebacks) AS chargebacks FROM pools GROUP BY ALL),
+rates AS (
+  SELECT m.month, s.segment, s.monaco_bin,
+         sum(protection) / nullif(sum(paid_days), 0) AS protection_per_day,
+         sum(liability) / nullif(sum(paid_days), 0) AS liability_per_day,
+         sum(customer_support) / nullif(sum(paid_days), 0) AS customer_support_cost_per_day,
+         sum(payment_processing) / nullif(sum(paid_days), 0) AS payment_processing_hosting_per_day,
+         sum(incidental_bad_debt) / nullif(sum(paid_days), 0) AS incidental_bad_debt_per_day,
+         sum(chargebacks) / nullif(sum(paid_days), 0) AS chargebacks_per_day,
+         sum(protection + liability + customer_support + payment_processing + incidental_bad_debt + chargebacks)
+           / nullif(sum(paid_days), 0) AS total_cost_per_trip_day
+  FROM (SELECT DISTINCT segment, monaco_bin FROM monthly) s CROSS JOIN months m
+  LEFT JOIN monthly f ON f.segment = s.segment AND f.monaco_bin = s.monaco_bin
+       AND f.ended BETWEEN m.month - INTERVAL 11 MONTH AND m.month - INTERVAL 4 MONTH
+  GROUP BY ALL)"""
+
+TRAILING_COST_RATES = f"WITH {_RATES} SELECT * FROM rates"
+
+_CHANNEL_RATES = f"""{_RATES},
+crates AS (SELECT c.*, r.* EXCLUDE (segment) FROM (SELECT DISTINCT channels, {_COST_SEGMENT} AS segment FROM us) c
+           LEFT JOIN rates r USING (segment))"""
+
+CPD_FORECAST_BY_RISK = f"WITH {_CHANNEL_RATES} SELECT * FROM crates"
+
+# Paid channels' trips, the months' mix over three months, and the season's index up to the running month.
+_MIX_FORECAST = f"""{_LOW.removeprefix(f'{US}, {RES}, {PLATFORM},')},
+pt AS (SELECT u.channels, {COST_BIN.replace('risk_score', 'r.risk_score').replace('created', 'r.created')} AS monaco_bin,
+              r.paid_days, CAST(date_trunc('month', r.trip_end_ts) AS DATE) AS trip_month
+       FROM res r JOIN us u USING (driver_id)
+       WHERE r.is_ever_booked = 1 AND r.current_status NOT IN (2, 11) AND NOT {_FREE}
+         AND r.trip_start_ts >= DATE '2017-01-01' AND r.trip_end_ts < DATE '2024-10-01'),
+ps AS (SELECT {_MIX_SEGMENT} AS segment, * FROM pt),
+cal AS (SELECT segment, cut, month(trip_month) AS cal, avg(distribution) AS s
+        FROM low JOIN (VALUES (DATE '2023-01-01'), (DATE '2024-01-01')) c(cut) ON trip_month < cut GROUP BY ALL),
+due AS (SELECT DISTINCT segment, CAST(unnest([trip_month, DATE '2024-10-01']) AS DATE) AS forecast_month FROM low),
+season AS (
+  SELECT d.segment, d.forecast_month, max(s) FILTER (cal = month(d.forecast_month))
+         / nullif(avg(s) FILTER ((month(d.forecast_month) - cal + 12) % 12 IN (1, 2, 3)), 0) AS seasonality_index
+  FROM due d JOIN cal c ON c.segment = d.segment
+       AND c.cut = CASE WHEN d.forecast_month < DATE '2024-01-01' THEN DATE '2023-01-01' ELSE DATE '2024-01-01' END
+  WHERE d.forecast_month >= DATE '2023-01-01' GROUP BY ALL)"""
+
+
+def _adjusted(mix: str, keys: str) -> str:
+    """A mix with the columns s (share) and seasonality_index, adjusted for the season."""
+    return f"""(SELECT *, CASE WHEN monaco_bin IN ('A1', 'A2', 'A3') THEN s * seasonality_index
+      WHEN n_low > 0 AND a <> 1 THEN s * (1 - a * seasonality_index) / (1 - a) ELSE 0 END AS distribution_final
+    FROM (SELECT *, sum(s) FILTER (monaco_bin IN ('A1', 'A2', 'A3')) OVER (PARTITION BY {keys}) AS a,
+                 count(*) FILTER (monaco_bin IN ('A1', 'A2', 'A3')) OVER (PARTITION BY {keys}) AS n_low FROM {mix}))"""
+
+
+_RISK_MIX_FORECAST = f"""{_MIX_FORECAST},
+seen AS (SELECT DISTINCT segment, trip_month FROM ps),
+roll AS (SELECT o.segment, o.trip_month, CAST(o.trip_month + INTERVAL 1 MONTH AS DATE) AS forecast_month, p.monaco_bin,
+                sum(p.paid_days) / nullif(sum(sum(p.paid_days)) OVER (PARTITION BY o.segment, o.trip_month), 0) AS s
+         FROM seen o JOIN ps p ON p.segment = o.segment AND p.trip_month BETWEEN o.trip_month - INTERVAL 2 MONTH AND o.trip_month
+         GROUP BY o.segment, o.trip_month, p.monaco_bin),
+seasonal AS (SELECT * FROM roll JOIN season USING (segment, forecast_month) WHERE seasonality_index IS NOT NULL),
+rmf AS (SELECT c.channels, m.segment, trip_month, forecast_month, monaco_bin, s AS distribution, seasonality_index, distribution_final
+        FROM {_adjusted('seasonal', 'segment, forecast_month')} m JOIN (SELECT DISTINCT channels, segment FROM ps) c USING (segment))"""
+
+RISK_MIX_FORECAST = f"WITH {US}, {RES}, {PLATFORM}, {_RISK_MIX_FORECAST} SELECT * FROM rmf"
+
+CPD_FORECAST = f"""WITH {_CHANNEL_RATES}, {_RISK_MIX_FORECAST}
+SELECT m.channels, m.forecast_month,
+       sum(distribution_final * total_cost_per_trip_day)
+         / nullif(sum(distribution_final) FILTER (total_cost_per_trip_day IS NOT NULL), 0) AS cost_per_trip_day
+FROM rmf m LEFT JOIN crates c ON c.channels = m.channels AND c.month = m.forecast_month AND c.monaco_bin = m.monaco_bin
+GROUP BY ALL"""
+
+ISSUE_MONTH_FORECAST = f"""WITH {_CHANNEL_RATES}, {_MIX_FORECAST},
+days AS (SELECT segment, channels, monaco_bin, sum(paid_days) AS d FROM ps
+         WHERE trip_month >= DATE '2024-07-01' AND channels IN (SELECT channels FROM ps WHERE trip_month = DATE '2024-09-01')
+         GROUP BY ALL),
+share AS (SELECT *, d / nullif(sum(d) OVER (PARTITION BY channels), 0) AS s FROM days
+          LEFT JOIN (SELECT segment, seasonality_index FROM season WHERE forecast_month = DATE '2024-10-01') USING (segment))
+SELECT DATE '2024-10-01' AS forecast_month, m.channels, m.monaco_bin AS risk_bin, distribution_final AS share,
+       total_cost_per_trip_day AS cost_per_day
+FROM {_adjusted('share', 'channels')} m
+LEFT JOIN crates c ON c.channels = m.channels AND c.month = DATE '2024-10-01' AND c.monaco_bin = m.monaco_bin"""
+
 INGEST_RESERVATIONS = """
 SELECT DISTINCT reservation_id, driver_id, is_ever_booked, current_status, created, modified, trip_start_ts,
        trip_end_ts, current_start_ts, current_end_ts, paid_days, risk_score, upper(trim(country)) AS country,

@@ -17,7 +17,7 @@ from cohort_economics import config as C
 from cohort_economics.functions.expressions import (
     age_increment, date_lit, is_valid_trip, month_start, risk_bin, ts_ntz_lit)
 from cohort_economics.operators.relational import expand_days
-from cohort_economics.plans.attribution import resolve_platform_df, us_signups_df
+from cohort_economics.plans.attribution import us_guests_df
 from cohort_economics.sources.tables import SCHEMAS, Sources
 
 RESERVATION_COLUMNS = [f.name for f in SCHEMAS["reservations"].fields]
@@ -84,8 +84,7 @@ def _zero_null(c: str):
     return F.coalesce(F.col(c), F.lit(0.0))
 
 
-def trip_economics_df(src: Sources, as_of: dt.date = C.AS_OF,
-                      signups: DataFrame | None = None) -> DataFrame:
+def trip_economics_df(src: Sources, as_of: dt.date = C.AS_OF) -> DataFrame:
     """Per-trip fact of US signups' completed trips with revenue, contribution and costs."""
     m = month_start(as_of)
     res = distinct_reservations(valid_trips(src.reservations).where(
@@ -96,15 +95,11 @@ def trip_economics_df(src: Sources, as_of: dt.date = C.AS_OF,
     profit = current_profit(src)
     per_res = (res.join(profit, "reservation_id")
                .join(paid_claim_flags(src.trip_claims), "reservation_id", "left"))
-    sig = signups if signups is not None else us_signups_df(src)
-    sig = sig.select("driver_id", "channels", "signup_date", "signup_month")
+    guests = us_guests_df(src).select("driver_id", "channels", "signup_date", "signup_month", "platform")
     launch = F.lit(True)
     for ch, first in C.CHANNEL_LAUNCHES.items():
         launch = launch & ((F.col("channels") != ch) | (F.col("signup_month") >= date_lit(first)))
-    sig = sig.where(launch)
-    platform = resolve_platform_df(src.signup_attribution).select("driver_id", "platform")
-    # Guests first, one row each: trips then join once, and adaptive execution can split a hot guest.
-    trips = per_res.join(sig.join(platform, "driver_id", "left"), "driver_id")
+    trips = per_res.join(guests.where(launch), "driver_id")
     net = _zero_null("gaap_net_revenue")
     parts = [_zero_null(src_col).alias(out) for out, src_col in COST_PARTS.items()]
     total = sum((_zero_null(src_col) for src_col in COST_PARTS.values()), F.lit(0.0))

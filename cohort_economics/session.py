@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +63,27 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{root}/{job}/{run_id or uuid.uuid4().hex}"
 
 
+# Tables stored inside each open block of temporary_tables, the innermost block last.
+_STORED: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that jobs store inside this block when it ends.
+
+    Results are lazy and read these tables, so write or collect them inside the block.
+    """
+    stored: list[str] = []
+    _STORED.append(stored)
+    try:
+        yield
+    finally:
+        _STORED.remove(stored)
+        for name in stored:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(spark: SparkSession, df, name: str):
     """Write ``df`` once as Parquet under the checkpoint root and return the stored table.
 
@@ -69,5 +92,7 @@ def materialize(spark: SparkSession, df, name: str):
     them, and the planner sees their real size.
     """
     path = job_dir(spark, f"shared/{name}")
+    if _STORED:
+        _STORED[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
