@@ -2,7 +2,8 @@
 
 A document holds a passage if it has all of a window's words in order. So it must have the
 window's rarest word, and only documents that have it are compared, at the one place where
-the window would lie. Windows are ten words of a benchmark item, or all of a shorter one.
+the window would lie. Only the few words around that place are shuffled, never a whole
+document. Windows are ten words of a benchmark item, or all of a shorter one.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from cohort_economics.session import materialize
 from cohort_economics.sources.tables import table_path
 
 WINDOW = 10
-BROADCAST_BYTES = 32 << 20
+BUCKETS = 1 << 20
 
 _GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -42,6 +43,11 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
             .groupBy("words").agg(F.collect_set("item_id").alias("items")))
 
 
+def _bucket(word: Column) -> Column:
+    """A number below ``BUCKETS`` for a word, whatever its case."""
+    return F.pmod(F.xxhash64(F.lower(word)), F.lit(BUCKETS)).cast("int")
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Words of documents that lie in passages of a benchmark.
 
@@ -53,30 +59,37 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     words count as hit but are not listed.
     """
     spark = documents.sparkSession
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    placed = F.broadcast if size * window <= BROADCAST_BYTES else lambda table: table
     windows = materialize(spark, benchmark_windows(benchmark, window), "benchmark_windows")
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), _split(F.col("text")).alias("words"))
 
-    # How often the benchmark's words occur in all documents. lower() also folds letters beyond
-    # ASCII, so it finds every possible match; the comparison of whole windows is exact.
-    vocabulary = windows.select(F.explode("words").alias("word")).select(F.lower("word").alias("word")).distinct()
-    seen = texts.select(F.explode("words").alias("word")).select(F.lower("word").alias("word"))
-    counts = seen.join(placed(vocabulary), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    # How common words are in all documents. Words are dealt into a fixed number of buckets, so the tables that
+    # every task gets have a fixed size. A bucket that several words share makes them look more common, no more.
+    vocabulary = windows.select(F.explode("words").alias("word")).select(_bucket(F.col("word")).alias("bucket")).distinct()
+    counts = (texts.select(F.explode("words").alias("word")).select(_bucket(F.col("word")).alias("bucket"))
+              .join(F.broadcast(vocabulary), "bucket", "left_semi").groupBy("bucket").agg(F.count(F.lit(1)).alias("n")))
     rarest = (windows.select(F.concat_ws(" ", "words").alias("passage"), F.size("words").alias("length"), "items",
                              F.posexplode("words").alias("before", "word"))
-              .withColumn("word", F.lower("word")).join(counts, "word")
-              .groupBy("passage", "length", "items").agg(F.count(F.lit(1)).alias("found"), F.min(F.struct("n", "word", "before")).alias("r"))
+              .withColumn("bucket", _bucket(F.col("word"))).join(F.broadcast(counts), "bucket")
+              .groupBy("passage", "length", "items").agg(
+                  F.count(F.lit(1)).alias("found"), F.min(F.struct("n", F.lower("word").alias("word"), "before", "bucket")).alias("r"))
               .where(F.col("found") == F.col("length"))
-              .select("passage", "length", "items", F.col("r.word").alias("key"), F.col("r.before").alias("before")))
+              .select("passage", "length", "items", F.col("r.word").alias("key"), F.col("r.before").alias("before"), "r.bucket"))
     rarest = materialize(spark, rarest, "rarest_words")
 
+    # Of the documents' words, only those that may be some window's rarest go on, each with the few words around it
+    # that a window can reach. lower() also folds letters beyond ASCII, so it finds every possible match; the
+    # comparison of whole windows is exact.
+    reach = window - 1
+    places = (texts.select("doc_id", "text_key", "words", F.posexplode("words").alias("place", "word"))
+              .withColumn("bucket", _bucket(F.col("word")))
+              .join(F.broadcast(rarest.select("bucket").distinct()), "bucket", "left_semi")
+              .select("doc_id", "text_key", "place", F.lower("word").alias("key"), F.size("words").alias("size"),
+                      F.expr(f"slice(words, greatest(place - {reach}, 0) + 1, least(place, {reach}) + {window})").alias("around")))
     first = F.col("place") - F.col("before")
-    there = F.expr("slice(words, greatest(place - before, 0) + 1, length)")
-    hits = (texts.select("doc_id", "text_key", "words", F.posexplode("words").alias("place", "word"))
-            .join(placed(rarest), (F.lower("word") == F.col("key")) & (first >= 0)
-                  & (F.size("words") - first >= F.col("length"))
-                  & (F.translate(F.concat_ws(" ", there), _UPPER, _LOWER) == F.col("passage")))
+    there = F.expr(f"slice(around, greatest(least(place, {reach}) - before, 0) + 1, length)")
+    hits = (places.join(rarest.drop("bucket"), "key")
+            .where((first >= 0) & (F.col("size") - first >= F.col("length"))
+                   & (F.translate(F.concat_ws(" ", there), _UPPER, _LOWER) == F.col("passage")))
             .select("doc_id", "text_key", first.alias("start"), "length", "items"))
     spans = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))))
     found = (hits.groupBy("doc_id", "text_key")

@@ -90,7 +90,18 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 10 for i in range(10, 61)} | {2: 2, 3: 2}
 
 
-def test_passages_match_a_scan_of_all_windows(spark):
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_passages_match_a_scan_of_all_windows(spark, threshold):
+    """With small tables sent to every task, and with a benchmark too large for that."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        compare_passages(spark)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def compare_passages(spark):
     dice = random.Random(5)
     vocabulary = [f"w{i}" for i in range(60)] + ["été", "Ünit"]
     items = [(i, " ".join(dice.choices(vocabulary, k=dice.randint(1, 25)))) for i in range(2, 14)] + [(20, None), (21, "?!"), (22, "rare-word")]
