@@ -258,14 +258,19 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     if texts.count() > sets:  # rows that repeat both doc_id and text
         texts = materialize(spark, texts.dropDuplicates(["node"]), "distinct_compared_texts")
     links = _verified(pairs, texts, size, percent).unionByName(_group_links(groups, texts, size, percent))
-    found = connected_components(links)
-
-    rows = described.select("doc_id", "text_key", "n_shingles", "node").join(found, "node", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "node"))
-    smallest = rows.where(F.col("component").isNotNull()).groupBy("component").agg(
-        F.min("doc_id").alias("component_id"), F.min(F.struct("doc_id", "text_key")).alias("kept"))
+    found = materialize(spark, connected_components(links), "linked_sets")
+
+    # Rows without shingles are linked with nothing and take no part in the joins. The other side of each
+    # join is a stored table, so the rows of a large group can be split over several tasks.
+    names = ["doc_id", "text_key", "n_shingles"]
+    rows = materialize(spark, described.where("n_shingles > 0").select(*names, "node").join(found, "node", "left")
+                       .withColumn("component", F.coalesce("component", "node")), "grouped_documents")
+    smallest = materialize(spark, rows.groupBy("component").agg(
+        F.min("doc_id").alias("component_id"), F.min(F.struct("doc_id", "text_key")).alias("kept")), "kept_documents")
+    empty = described.where("n_shingles = 0").select(*names)
     own = F.struct("doc_id", "text_key")
-    return rows.join(smallest, "component", "left").select(
+    grouped = rows.join(smallest, "component").select(*names, "component_id", "kept")
+    return grouped.unionByName(empty, allowMissingColumns=True).select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(own.eqNullSafe(F.col("kept")) | F.col("kept").isNull(), F.lit(True)).alias("keep"))
 

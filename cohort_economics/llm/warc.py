@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_economics.session import job_dir
+from cohort_economics.session import job_dir, materialize
 from cohort_economics.sources.tables import table_path
 
 FRAME_BYTES = 256 << 10
@@ -189,15 +189,19 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 def with_revisits(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
     """Add ``refers_to``: of pages with equal html of at least ``least`` bytes, all but the one with the largest id refer to it.
 
-    Rows that repeat the largest id all keep their payload. A null id never keeps a payload
+    Small pages take no part in the search for copies, so they are not shuffled. The pages of
+    one payload may be split over several tasks. Rows that repeat the largest id all keep
+    their payload. A null id never keeps a payload
     for others, and refers to the largest id like any other.
     """
     pages = pages.drop("refers_to").withColumn("_digest", F.when(F.octet_length("html") >= least, F.sha1("html")))
-    kept = (pages.where(F.col("_digest").isNotNull()).groupBy("_digest")
-            .agg(F.max("page_id").alias("_kept"), F.count(F.lit(1)).alias("_copies"))
-            .where(F.col("_copies") > 1).drop("_copies"))
+    large = pages.where(F.col("_digest").isNotNull())
+    kept = materialize(pages.sparkSession, large.groupBy("_digest").agg(
+        F.max("page_id").alias("_kept"), F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).drop("_copies"), "kept_payloads")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("_kept")), F.col("_kept"))
-    return pages.join(kept, "_digest", "left").withColumn("refers_to", refers).drop("_digest", "_kept")
+    referring = large.join(kept, "_digest", "left").withColumn("refers_to", refers).drop("_digest", "_kept")
+    small = pages.where(F.col("_digest").isNull()).withColumn("refers_to", F.lit(None).cast(pages.schema["page_id"].dataType))
+    return referring.unionByName(small.drop("_digest"))
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
