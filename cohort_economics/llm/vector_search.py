@@ -3,6 +3,9 @@
 Each half of a vector is quantised on its own, so a few centroids per half span a fine grid
 of cells. A query walks the centroid pairs from the nearest outwards with a heap until it
 has seen enough vectors, and the vectors of those cells are ranked by their exact score.
+
+Vectors are stored by region: all cells with the same centroid of the first half, in parts
+of bounded size. A query is sent only to the regions that it visits, and joins their parts.
 """
 
 from __future__ import annotations
@@ -21,13 +24,16 @@ from cohort_economics.llm.broadcasts import shared_value
 from cohort_economics.session import materialize
 from cohort_economics.sources.tables import table_path
 
-CENTROIDS = 16
+LEAST_CENTROIDS, MOST_CENTROIDS = 16, 64
+CELL_VECTORS = 200
+PART_VECTORS = 1 << 17
+BLOCK_VECTORS = 8192
 TRAINING_VECTORS = 20_000
 TRIAL_QUERIES = 256
 RECALL = 0.97
 QUERY_BLOCK = 512
-_INDEX = "ids binary, vectors binary, cells binary"
-_QUERIES = "query_ids binary, query_vectors binary, visits binary"
+_INDEX = "region int, part int, ids binary, vectors binary, cells binary"
+_QUERIES = "region int, query_ids binary, query_vectors binary, visits binary"
 
 
 @dataclass(frozen=True)
@@ -97,10 +103,9 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _found(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
-    """The best ``count`` vectors of each index block for each query, with exact scores.
+    """The best ``count`` vectors of each index block for each query that visits its region, with exact scores.
 
-    A block of queries meets every block of the index once, so this is a scan for the query
-    set in blocks. Only cells that a query visits are compared.
+    Only cells that a query visits are compared.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,42 +115,99 @@ def _found(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
                 query_ids = np.frombuffer(block["query_ids"], np.int64)
                 wanted = np.frombuffer(block["query_vectors"]).reshape(len(query_ids), -1)
                 visits = np.frombuffer(block["visits"], bool).reshape(len(query_ids), -1)
+                scores = np.full((len(query_ids), len(ids)), -np.inf)
+                for cell in np.unique(cells):
+                    here, asking = np.flatnonzero(cells == cell), np.flatnonzero(visits[:, cell])
+                    scores[np.ix_(asking, here)] = wanted[asking] @ vectors[here].T
+                scores[query_ids[:, None] == ids[None, :]] = -np.inf
+                last = max(0, scores.shape[1] - count)
+                least = np.partition(scores, last, axis=1)[:, last] - 1e-9
                 rows = []
-                for first in range(0, len(ids), 8192):
-                    part = slice(first, first + 8192)
-                    scores = np.full((len(query_ids), len(ids[part])), -np.inf)
-                    for cell in np.unique(cells[part]):
-                        here, asking = np.flatnonzero(cells[part] == cell), np.flatnonzero(visits[:, cell])
-                        scores[np.ix_(asking, here)] = wanted[asking] @ vectors[part][here].T
-                    scores[query_ids[:, None] == ids[part][None, :]] = -np.inf
-                    last = max(0, scores.shape[1] - count)
-                    least = np.partition(scores, last, axis=1)[:, last] - 1e-9
-                    for q, limit in enumerate(least):
-                        near = np.flatnonzero((scores[q] >= limit) & (scores[q] > -np.inf))
-                        exact = (vectors[part][near] * wanted[q]).sum(1)
-                        best = np.lexsort((ids[part][near], -exact))[:count]
-                        near = near[best]
-                        rows.append((np.full(len(near), query_ids[q]), ids[part][near], exact[best], cells[part][near]))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)],
-                                                     ["query_id", "vec_id", "score", "cell"])
-
-    return queries.crossJoin(index).mapInArrow(search, "query_id long, vec_id long, score double, cell int")
+                for q, limit in enumerate(least):
+                    near = np.flatnonzero((scores[q] >= limit) & (scores[q] > -np.inf))
+                    exact = (vectors[near] * wanted[q]).sum(1)
+                    best = np.lexsort((ids[near], -exact))[:count]
+                    near = near[best]
+                    rows.append((np.full(len(near), query_ids[q]), ids[near], exact[best],
+                                 block["region"] * visits.shape[1] + cells[near]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(c), t) for c, t in zip(
+                        zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.int32()), strict=True)],
+                    ["query_id", "vec_id", "score", "cell"])
+
+    parts = index.groupBy("region").agg(F.collect_set("part").alias("parts"))
+    asked = queries.join(parts, "region").select("*", F.explode("parts").alias("part")).drop("parts")
+    return asked.join(index, ["region", "part"]).select(
+        "region", "ids", "vectors", "cells", "query_ids", "query_vectors", "visits").mapInArrow(
+            search, "query_id long, vec_id long, score double, cell int")
 
 
 def _packed_queries(queries: DataFrame, index: MultiIndex) -> DataFrame:
+    """Blocks of queries, each with those that visit one region and the cells they visit there."""
     shared = shared_value(queries.sparkSession, index)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, QUERY_BLOCK):
                 part = batch.slice(first, QUERY_BLOCK)
-                vectors = _matrix(part.column("embedding"))
-                yield pa.RecordBatch.from_pydict({
-                    "query_ids": [part.column("vec_id").to_numpy().tobytes()], "query_vectors": [vectors.tobytes()],
-                    "visits": [shared.value.visits(vectors).tobytes()]})
+                ids, vectors = part.column("vec_id").to_numpy(), _matrix(part.column("embedding"))
+                visits = shared.value.visits(vectors).reshape(len(ids), len(shared.value.first), -1)
+                for region in np.flatnonzero(visits.any((0, 2))):
+                    asking = visits[:, region].any(1)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([region], pa.int32()), *(pa.array([a[asking].tobytes()], pa.binary())
+                                                           for a in (ids, vectors, visits[:, region]))],
+                        ["region", "query_ids", "query_vectors", "visits"])
+
+    return queries.select("vec_id", "embedding").mapInArrow(pack, _QUERIES)
+
+
+def _stored_index(placed: DataFrame, regions: np.ndarray, width: int) -> DataFrame:
+    """Vectors with their cells, packed by region in parts of about ``PART_VECTORS``.
+
+    ``regions`` has the number of vectors per region, and ``width`` is the number of cells in one.
+    """
+    parts = F.array(*(F.lit(int(n)) for n in np.ceil(np.maximum(regions, 1) / PART_VECTORS)))
+    region = F.floor(F.col("cell") / width).cast("int")
+    dealt = placed.withColumn("region", region).withColumn(
+        "part", F.pmod(F.xxhash64("vec_id"), F.element_at(parts, F.col("region") + 1)).cast("int"))
 
-    return queries.mapInArrow(pack, _QUERIES)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[pa.RecordBatch] = []
+
+        def block() -> pa.RecordBatch:
+            table = pa.Table.from_batches(kept).combine_chunks()
+            column = {name: table[name].combine_chunks() for name in table.column_names}
+            return pa.RecordBatch.from_arrays(
+                [column["region"][:1], column["part"][:1], pa.array([column["vec_id"].to_numpy().tobytes()], pa.binary()),
+                 pa.array([_matrix(column["embedding"]).tobytes()], pa.binary()),
+                 pa.array([(column["cell"].to_numpy() % width).astype(np.int32).tobytes()], pa.binary())],
+                ["region", "part", "ids", "vectors", "cells"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            place = batch.column("region").to_numpy().astype(np.int64) << 32 | batch.column("part").to_numpy()
+            for first, last in _runs(place, BLOCK_VECTORS):
+                run = batch.slice(first, last - first)
+                same = kept and all(kept[0].column(c)[0].as_py() == run.column(c)[0].as_py() for c in ("region", "part"))
+                if kept and (not same or sum(b.num_rows for b in kept) + run.num_rows > BLOCK_VECTORS):
+                    yield block()
+                    kept = []
+                kept.append(run)
+        if kept:
+            yield block()
+
+    return dealt.repartition("region", "part").sortWithinPartitions("region", "part").select(
+        "region", "part", "vec_id", "embedding", "cell").mapInArrow(pack, _INDEX)
+
+
+def _runs(values: np.ndarray, longest: int) -> Iterator[tuple[int, int]]:
+    """Ranges of equal neighbours, none longer than ``longest``."""
+    bounds = np.concatenate([[0], np.flatnonzero(np.diff(values)) + 1, [len(values)]])
+    for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+        for first in range(begin, end, longest):
+            yield first, min(first + longest, end)
 
 
 def trial_queries(queries: DataFrame, rows: int = TRIAL_QUERIES) -> DataFrame:
@@ -161,7 +223,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> Dat
     vectors take no part. Equal scores go to the smaller id. The centroids come from a
     sample of about 20,000 vectors. All vectors are indexed. How many vectors a query has
     to see comes from 256 trial queries, compared with all vectors: so many that their
-    true neighbours are found with a recall of 0.97. Returns query_id, rank, vec_id, score.
+    true neighbours are found with a recall of 0.97. The grid grows with the table, up to
+    4,096 cells. Returns query_id, rank, vec_id, score.
     """
     spark = vectors.sparkSession
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where(
@@ -179,30 +242,24 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> Dat
     if not len(sample):
         sample = _matrix(usable.limit(1).select("embedding").toArrow()["embedding"].combine_chunks())
     half, dice = max(1, sample.shape[1] // 2), np.random.default_rng(7)
-    first, second = _centroids(sample[:, :half], CENTROIDS, dice), _centroids(sample[:, half:], CENTROIDS, dice)
+    centroids = int(np.clip(np.sqrt(total / CELL_VECTORS), LEAST_CENTROIDS, MOST_CENTROIDS))
+    first, second = _centroids(sample[:, :half], centroids, dice), _centroids(sample[:, half:], centroids, dice)
     cells = len(first) * len(second)
     grid = MultiIndex(first, second, np.ones(cells), np.inf)
     shared = shared_value(spark, grid)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                part = _matrix(batch.column("embedding"))
-                yield pa.RecordBatch.from_pydict({
-                    "ids": [batch.column("vec_id").to_numpy().tobytes()], "vectors": [part.tobytes()],
-                    "cells": [shared.value.cells(part).astype(np.int32).tobytes()]})
-
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(cells, np.int64)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.column("cells"):
-                seen += np.bincount(np.frombuffer(block.as_buffer(), np.int32), minlength=cells)
-        yield pa.RecordBatch.from_pydict({"cell": np.arange(cells), "n": seen})
+            found = shared.value.cells(_matrix(batch.column("embedding"))) if batch.num_rows else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.astype(np.int32))], ["vec_id", "embedding", "cell"])
 
-    index = materialize(spark, usable.mapInArrow(pack, _INDEX), "vector_index")
+    vector = usable.schema["embedding"].dataType.simpleString()
+    placed = materialize(spark, usable.mapInArrow(place, f"vec_id long, embedding {vector}, cell int"), "placed_vectors")
     sizes = np.zeros(cells)
-    for row in index.select("cells").mapInArrow(count_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
-        sizes[row["cell"]] = row["n"]
+    for row in placed.groupBy("cell").count().collect():
+        sizes[row["cell"]] = row["count"]
+    index = materialize(spark, _stored_index(placed, sizes.reshape(len(first), -1).sum(1), len(second)), "vector_index")
+    usable = placed.drop("cell")
 
     asked = {r["vec_id"]: np.array(r["embedding"], float) for r in trial_queries(usable.where(queries)).collect()}
     trials = usable.where(F.col("vec_id").isin(list(asked)))
