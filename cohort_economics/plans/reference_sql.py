@@ -300,6 +300,8 @@ STORED_PROFIT_FORECAST = """
 SELECT channels, signup_month, sum(value) AS pcp_sum
 FROM (SELECT DISTINCT * FROM forecast_store WHERE measure = 'pcp_per_signup_halo') GROUP BY ALL"""
 
+STORED_TARGETS = "SELECT target_month, channels, issued_at, cps_target FROM target_tracker"
+
 STORED_NRPD_FORECAST = """
 SELECT forecast_month, channels, signup_month, month, increments_from_signup, value AS net_revenue_per_paid_day
 FROM (SELECT DISTINCT * FROM forecast_store WHERE measure = 'stored_nrpd')"""
@@ -688,6 +690,16 @@ SELECT DATE '2024-10-01' AS forecast_month, m.channels, m.monaco_bin AS risk_bin
 FROM {_adjusted('share', 'channels')} m
 LEFT JOIN crates c ON c.channels = m.channels AND c.month = DATE '2024-10-01' AND c.monaco_bin = m.monaco_bin"""
 
+REVENUE_RECONCILIATION = f"""WITH {RES}, {PROFIT},
+led AS (SELECT reservation_id, coalesce(sum(net_revenue_usd), 0) AS ledger FROM revenue_ledger GROUP BY 1),
+pro AS (SELECT reservation_id, coalesce(gaap_net_revenue, 0) AS profit FROM profit)
+SELECT CAST(date_trunc('month', coalesce(trip_start_ts, current_start_ts)) AS DATE) AS trip_month, count(*) AS reservations,
+       count(*) FILTER (profit IS NULL) AS ledger_only, count(*) FILTER (ledger IS NULL) AS profit_only,
+       count(*) FILTER (abs(ledger - profit) > 0.005) AS different,
+       sum(coalesce(ledger, 0)) AS ledger_net_revenue, sum(coalesce(profit, 0)) AS profit_net_revenue,
+       sum(coalesce(ledger, 0)) - sum(coalesce(profit, 0)) AS difference
+FROM led FULL JOIN pro USING (reservation_id) LEFT JOIN res USING (reservation_id) GROUP BY 1"""
+
 INGEST_RESERVATIONS = """
 SELECT DISTINCT reservation_id, driver_id, is_ever_booked, current_status, created, modified, trip_start_ts,
        trip_end_ts, current_start_ts, current_end_ts, paid_days, risk_score, upper(trim(country)) AS country,

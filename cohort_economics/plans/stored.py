@@ -26,13 +26,6 @@ def stored_nrpd_forecast_df(store: DataFrame) -> DataFrame:
         F.col("value").alias("net_revenue_per_paid_day"))
 
 
-def stored_targets_df(store: DataFrame) -> DataFrame:
-    """Past acquisition targets as stored: profit per signup with halo, one row per distinct stored row."""
-    return store_measure(store, "pcp_per_signup_halo").select(
-        "forecast_month", "channels", "signup_month", "month", "increments_from_signup",
-        F.col("value").alias("pcp_per_signup_with_halo"))
-
-
 def stored_profit_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Stored profit-per-signup forecast per channel and cohort."""
     return stored_profit_forecast_df(Sources(spark, base).forecast_store)
@@ -44,5 +37,5 @@ def stored_nrpd_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stored_targets(spark: SparkSession, base: str) -> DataFrame:
-    """Past acquisition targets per channel and cohort."""
-    return stored_targets_df(Sources(spark, base).forecast_store)
+    """Past acquisition targets as the tracker holds them: every row, also those issued twice or without a target."""
+    return Sources(spark, base).target_tracker

@@ -63,6 +63,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "forecast_store": _schema(
         ("measure", _S), ("forecast_month", _DT), ("channels", _S), ("signup_month", _DT),
         ("month", _DT), ("increments_from_signup", _I), ("risk_bin", _S), ("value", _D)),
+    "nrpd_by_cohort": _schema(
+        ("channels", _S), ("signup_month", _DT), ("increments_from_signup", _I),
+        ("projected_paid_days_per_signup", _D), ("net_revenue_per_paid_day", _D)),
+    "target_tracker": _schema(
+        ("target_month", _DT), ("channels", _S), ("issued_at", _TS), ("cps_target", _D)),
 }
 
 
@@ -162,3 +167,11 @@ class Sources:
     @cached_property
     def forecast_store(self) -> DataFrame:
         return self.table("forecast_store")
+
+    @cached_property
+    def nrpd_by_cohort(self) -> DataFrame:
+        return self.table("nrpd_by_cohort")
+
+    @cached_property
+    def target_tracker(self) -> DataFrame:
+        return self.table("target_tracker")

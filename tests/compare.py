@@ -8,14 +8,11 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["signup_attribution", "signup_sessions", "reservations", "reservation_profit", "revenue_ledger",
-          "trip_claims", "ltr_predictions", "activation_predictions", "model_runs", "channel_halo",
-          "marketing_spend", "forecast_store"]
-
+from cohort_economics.sources.tables import SCHEMAS
 
 def duckdb_frame(base: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(base, t + '.parquet')}')")
     return con.execute(sql).df()
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohort_economics import session
-from cohort_economics.plans import cohorts, evaluation, risk_mix, stored
+from cohort_economics.plans import cohorts, evaluation, risk_mix
 
 
 @pytest.fixture(scope="module")
@@ -29,11 +29,6 @@ def test_summary_adds_up_to_costs_and_searches(spark, medium):
     assert total(summary, "net_revenue_usd") == pytest.approx(total(cohorts.cohort_revenue(spark, medium), "net_revenue_usd"))
 
 
-def test_stored_targets_are_all_stored_rows(spark, small):
-    rows = spark.read.parquet(f"{small}/forecast_store.parquet").where("measure = 'pcp_per_signup_halo'").distinct()
-    assert stored.stored_targets(spark, small).count() == rows.count()
-
-
 def test_rolling_mix_pools_a_segment_over_three_months(spark):
     month = [dt.date(2024, m, 1) for m in range(1, 6)]
     trips = spark.createDataFrame(

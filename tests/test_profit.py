@@ -192,18 +192,18 @@ def test_historical_curve_mean_step_ratio(spark):
 
 def test_projected_nrpd_rules(spark):
     tri = spark.createDataFrame(
-        [("a", D(2024, 3, 1), 1, 10.0, 200.0), ("a", D(2024, 3, 1), 2, 0.0, 0.0), ("a", D(2024, 3, 1), 13, 0.0, 0.0),
+        [("a", D(2024, 3, 1), 1, 10.0, 200.0), ("a", D(2024, 3, 1), 3, 0.0, 0.0), ("a", D(2024, 3, 1), 2, 0.0, 0.0), ("a", D(2024, 3, 1), 13, 0.0, 0.0),
          ("a", D(2024, 3, 1), 14, 5.0, -10.0), ("b", D(2024, 3, 1), 2, 0.0, 0.0)],
         "channels string, signup_month date, increments_from_signup int, paid_days double, net_revenue_usd double")
-    store_rows = [_store_row("nrpd_v2", D(2024, 10, 1), "a", D(2024, 10, 1), None, t, None, 30.0 + t)
-                  for t in range(1, 13)]
-    store_rows += [_store_row("nrpd_v2", D(2024, 3, 1), "a", D(2024, 3, 1), None, t, None, 1.0) for t in (2, 12)]
-    store = _frame(spark, "forecast_store", store_rows)
+    stored = [("a", D(2024, 10, 1), t, None, 30.0 + t) for t in range(1, 19)]
+    stored += [("a", D(2024, 3, 1), t, None, 1.0) for t in (2, 12, 13)]
+    store = _frame(spark, "nrpd_by_cohort", stored + stored[-1:])
     sig = spark.createDataFrame([("a", D(2024, 3, 1)), ("b", D(2024, 3, 1))], "channels string, signup_month date")
     got = {(r.channels, r.increments_from_signup): (r.net_revenue_per_day, r.projected_net_revenue_per_day)
            for r in profit.projected_nrpd_df(tri, store, sig, AS_OF).collect()}
     assert got[("a", 1)] == (20.0, 20.0)          # actual, positive
     assert got[("a", 2)] == (0.0, 32.0)           # current curve at its own stored increment
+    assert got[("a", 3)] == (0.0, 42.0)           # no stored row of its own: the increment-12 value
     assert got[("a", 13)] == (0.0, 42.0)          # past 12: the current curve's increment-12 value
     assert got[("a", 14)] == (-2.0, 42.0)         # negative actual is replaced
     assert got[("b", 2)] == (0.0, None)           # no stored row of its own
