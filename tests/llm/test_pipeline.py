@@ -25,3 +25,31 @@ def test_stages_keep_clean_documents_and_drop_the_others(spark, small):
     assert not kept & {9003, 9004, 9005} and {9001, 9002} <= kept
     ids = corpus_pipeline.encode(spark, docs.limit(0), small)
     assert ids.columns == ["doc_id", "n_tokens", "ids"] and ids.count() == 0
+
+
+def test_columns_with_the_names_of_results_pass_every_stage_unchanged(spark, small):
+    documents = spark.read.parquet(f"{small}/documents.parquet")
+    # Columns that the stages use themselves, filled with values of their own.
+    taken = ["mark", "keep", "doc", "node", "id", "key", "words", "lang_pred", "score", "text_key", "component"]
+    docs = documents.withColumns({name: F.concat(F.lit(f"{name} of "), "doc_id") for name in taken})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, small)
+        assert found.columns == docs.columns, name
+        assert found.count() > 100, name
+        for column in taken:
+            assert found.where(F.col(column) != F.concat(F.lit(f"{column} of "), "doc_id")).count() == 0, (name, column)
+        assert stage(spark, docs.limit(0), small).count() == 0, name
+    assert corpus_pipeline.encode(spark, docs, small).count() == docs.count()
+
+
+def test_unreadable_and_abusive_documents_go(spark, small):
+    base = small.replace("sf0.001", "sf0.1")
+    documents = spark.read.parquet(f"{base}/documents.parquet")
+    labels = spark.read.parquet(f"{base}/labels.parquet")
+    nothing = spark.createDataFrame([(-1, None, "en", "made", 0), (-2, "", "en", "made", 0)], documents.schema)
+    kept = corpus_pipeline.keep_good(spark, documents.unionByName(nothing), base)
+    assert kept.where("doc_id < 0").count() == 0
+    rated = labels.join(kept.select("doc_id", F.lit(1).alias("kept")), "doc_id", "left").groupBy("quality", "toxic").agg(
+        F.avg(F.coalesce("kept", F.lit(0))).alias("share"))
+    shares = {(r["quality"], r["toxic"]): r["share"] for r in rated.collect()}
+    assert shares[1, 0] > 0.99 and max(shares[0, 0], shares[0, 1], shares[1, 1]) < 0.05

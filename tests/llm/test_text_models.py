@@ -89,6 +89,27 @@ def test_unwanted_hosts_are_blocked_without_being_listed_literally(spark):
     assert blocked == {i for i, _ in bad}
 
 
+def test_url_models_reject_hosts_that_only_resemble_the_listed_ones(spark):
+    # Made-up addresses. None of the judged hosts contains a listed word.
+    names = ["garden", "museum", "library", "weather", "bakery", "railway", "orchard", "school"]
+    good = [(i, f"http://www.{names[i % 8]}{i % 5}.example.com/en/{i}") for i in range(800)]
+    bad = [(1000 + i, f"http://{('casino', 'poker')[i % 2]}-{('royal', 'club', 'palace')[i % 3]}{i % 7}.example.com/en/{i}") for i in range(200)]
+    judged = ["kasino-royal", "casinio-palace", "pokerr-palace", "garden-club", "museum-school", "bakerys"]
+    pages = spark.createDataFrame(good + bad + [(2000 + i, f"http://{h}.example.com/en/{i}") for i, h in enumerate(judged)],
+                                  "page_id long, url string")
+    listed = pages.select(url_filter.example_class(url_filter.host_of(F.col("url")), url_filter.REJECTED_WORDS).alias("c"), "page_id")
+    assert listed.where("page_id >= 2000 AND c = 'rejected'").count() == 0
+    verdicts = {r["page_id"]: r["verdict"] for r in url_filter.filter_urls(pages).collect()}
+    assert [verdicts[2000 + i] for i in range(6)] == ["block"] * 3 + ["allow"] * 3
+    assert all((verdicts[i] == "block") == (i >= 1000) for i, _ in good + bad)
+
+
+def test_url_examples_are_bounded(spark):
+    urls = spark.range(20_000).selectExpr("concat('host/', id) AS text", "IF(id < 19000, 'accepted', 'rejected') AS class")
+    counts = {r["class"]: r["count"] for r in url_filter.examples_of(urls, 2000).groupBy("class").count().collect()}
+    assert 1700 < counts["accepted"] < 2300 and counts["rejected"] == 1000
+
+
 def test_likelihood_prefers_texts_in_their_own_order(spark, documents):
     model = pseudo_likelihood.fit(documents)
     texts = documents.where("text IS NOT NULL AND n_chars > 500").select(
