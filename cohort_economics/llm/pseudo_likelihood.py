@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ ROWS = 1 << 15
 WIDTH = 24
 SIDE = 3
 ROUNDS = 4
+TASK_WORDS = 4_000_000
+SUMS = 64
 _PLACES = 2 * ROWS
 _EDGE = np.uint64(0)
 
@@ -183,9 +186,10 @@ def _step(weights: np.ndarray, speed: np.ndarray, line: np.ndarray, dice: np.ran
 def _train(documents: DataFrame, total: int) -> np.ndarray:
     """Train the network on all texts, a part of them in each round.
 
-    In a round every task learns from its own texts. Then each row of the weights moves by
-    the mean of the tasks' moves, weighted by how much each task learned about it. Small
-    corpora are read several times.
+    In a round every task learns from its own texts, about ``TASK_WORDS`` words or less. Then
+    each row of the weights moves by the mean of the tasks' moves, weighted by how much each
+    task learned about it. The moves are added up in two steps, since larger corpora take more
+    tasks. Small corpora are read several times.
     """
     spark = documents.sparkSession
     dice = np.random.default_rng(11)
@@ -210,8 +214,9 @@ def _train(documents: DataFrame, total: int) -> np.ndarray:
                             _step(weights, speed, line[begin:begin + 1024 + 2 * SIDE], dice)
             learned, moved = speed - slow, (weights - before).astype(np.float16)
             for first in range(0, len(weights) if learned.any() else 0, block):
-                yield pa.RecordBatch.from_pydict({"first": [first], "learned": [learned[first:first + block].tobytes()],
-                                                  "moved": [moved[first:first + block].tobytes()]})
+                yield pa.RecordBatch.from_pydict({
+                    "first": [first], "part": [TaskContext.get().partitionId() % SUMS], "tasks": [1],
+                    "learned": [learned[first:first + block].tobytes()], "moved": [moved[first:first + block].tobytes()]})
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = {}
@@ -219,21 +224,21 @@ def _train(documents: DataFrame, total: int) -> np.ndarray:
                 for row in batch.to_pylist():
                     learned = np.frombuffer(row["learned"], np.float32)
                     moved = np.frombuffer(row["moved"], np.float16).reshape(-1, WIDTH) * learned[:, None]
-                    old = sums.get(row["first"], (0, 0, 0))
-                    sums[row["first"]] = old[0] + learned, old[1] + moved, old[2] + 1
-            for first, (learned, moved, tasks) in sums.items():
+                    old = sums.get((row["first"], row["part"]), (0, 0, 0))
+                    sums[row["first"], row["part"]] = old[0] + learned, old[1] + moved, old[2] + row["tasks"]
+            for (first, part), (learned, moved, tasks) in sums.items():
                 moved = moved / np.maximum(learned, np.float32(1e-12))[:, None]
-                yield pa.RecordBatch.from_pydict({"first": [first], "learned": [(learned / np.float32(tasks)).tobytes()],
-                                                  "moved": [moved.astype(np.float32).tobytes()]})
+                yield pa.RecordBatch.from_pydict({"first": [first], "part": [part], "tasks": [tasks], "learned": [learned.tobytes()],
+                                                  "moved": [moved.astype(np.float16).tobytes()]})
 
-        kinds = "first long, learned binary, moved binary"
-        # As many tasks as run at once: each sends its weights.
+        kinds = "first long, part long, tasks long, learned binary, moved binary"
         parts = (numbered.where(F.col("row") % ROUNDS == turn).select("text")
-                 .coalesce(spark.sparkContext.defaultParallelism).mapInArrow(learn, kinds))
-        for row in parts.repartition("first").mapInArrow(add, kinds).toArrow().to_pylist():
+                 .coalesce(max(spark.sparkContext.defaultParallelism, -(-total // (ROUNDS * TASK_WORDS)))).mapInArrow(learn, kinds))
+        sums = parts.repartition("first", "part").mapInArrow(add, kinds).withColumn("part", F.lit(0).cast("long"))
+        for row in sums.repartition("first").mapInArrow(add, kinds).toArrow().to_pylist():
             rows = slice(row["first"], row["first"] + block)
-            speed[rows] += np.frombuffer(row["learned"], np.float32)
-            weights[rows] += np.frombuffer(row["moved"], np.float32).reshape(-1, WIDTH)
+            speed[rows] += np.frombuffer(row["learned"], np.float32) / np.float32(row["tasks"])
+            weights[rows] += np.frombuffer(row["moved"], np.float16).reshape(-1, WIDTH)
     return weights
 
 
