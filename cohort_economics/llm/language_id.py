@@ -7,7 +7,7 @@ Statistics are frozen after training, so texts are scored independently of each
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +31,31 @@ def is_held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(column.cast("string")) % 5 == 0, F.lit(False))
 
 
+def equal_quota(counts: Collection[int], texts: int) -> float:
+    """How many texts of each language make up ``texts`` if rarer languages give all they have."""
+    quota, left = 0.0, float(texts)
+    for rank, count in enumerate(sorted(counts)):
+        quota = left / (len(counts) - rank)
+        if count >= quota:
+            break
+        left -= count
+    return quota
+
+
 def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> contexts.ContextModel:
     """Learn from the columns ``doc_id``, ``text`` and ``lang``.
 
     A sample of about ``texts`` texts bounds the work, whatever the size of the input: a
-    text belongs to it by a hash of its id. Every text is used whole. Rows without text or
+    text belongs to it by a hash of its id. Languages have equal shares of it, so that rare
+    ones stay known in a large corpus. Every text is used whole. Rows without text or
     language teach nothing.
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    share = min(1.0, texts / max(1, labelled.count()))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000))
+    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    quota, limit = equal_quota(counts.values(), texts), F.lit(0)
+    for lang, count in counts.items():
+        limit = F.when(F.col("lang") == lang, int(np.ceil(1_000_000 * min(1.0, quota / count)))).otherwise(limit)
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit
     return contexts.fit(labelled.where(chosen).select("text", F.col("lang").alias("class")))
 
 

@@ -35,6 +35,17 @@ def test_language_is_right_on_held_out_documents(spark, documents):
     assert language_id.predict(documents.limit(0), model).count() == 0
 
 
+def test_rare_languages_keep_their_texts_in_the_sample(spark):
+    assert language_id.equal_quota([10, 1000, 90_000], 2000) == 995 and language_id.equal_quota([3, 4], 100) >= 4
+    # Made-up texts: one in 500 is Greek.
+    texts = spark.range(20_000).selectExpr(
+        "id AS doc_id", "IF(id % 500 = 0, 'el', 'en') AS lang",
+        "IF(id % 500 = 0, concat('η γάτα κάθεται στο χαλί ', id), concat('the cat sits on the mat ', id)) AS text")
+    model = language_id.train(texts, 200)
+    found = language_id.predict(spark.createDataFrame([("η γάτα",), ("the mat",)], "text string"), model).collect()
+    assert {r["text"]: r["lang_pred"] for r in found} == {"η γάτα": "el", "the mat": "en"}
+
+
 def test_language_without_training_texts_is_unknown(spark, documents):
     model = language_id.train(documents.limit(0))
     assert {r["lang_pred"] for r in language_id.predict(documents.limit(5), model).collect()} == {"und"}
