@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
+from conftest import data_root
 
 from cohort_economics.llm import source_divergence
 
@@ -57,6 +59,13 @@ def test_distances_match_plain_counting(spark, monkeypatch, block):
     assert sorted(map(tuple, found.select("lang", "source", "part", "item", "value", "rank").collect())) == expected(rows, 5, 7)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_whole_tables_match_plain_counting(spark, folder):
+    base = os.path.join(data_root(), folder)
+    rows = [tuple(r) for r in spark.read.parquet(f"{base}/documents.parquet").select("text", "lang", "source").collect()]
+    assert sorted(map(tuple, source_divergence.audited_sources(spark, base).collect())) == expected(rows, 10, 10)
+
+
 def test_a_long_text_is_one_document(spark, monkeypatch):
     rows = [("once upon a time " * 200_000, "en", "a"), ("once", "en", "b")]
     documents = spark.createDataFrame(rows, "text string, lang string, source string")
