@@ -2,8 +2,9 @@
 
 A model knows, for each class of texts (a language, accepted or rejected URLs), how
 often each byte followed each context of up to four bytes. Spark counts the runs of five
-bytes; the driver only gets runs seen more than once, whose number is bounded, and turns
-them into one table of code lengths. Scoring a text is then one table row per byte.
+bytes; the driver only gets runs seen more than once and turns them into one table of code
+lengths. From large inputs it only gets the counts after frequent contexts, whose number is
+bounded. Scoring a text is then one table row per byte.
 
 Bytes are folded to 64 symbols: A-Z count as a-z, the 62 most frequent bytes of the
 training texts have their own symbol, and all others share one. Symbol 0 marks the start.
@@ -16,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_economics.llm.text import lower_case, row_blocks, utf8
+from cohort_economics.session import materialize
 
 ORDER = 4
 SYMBOLS = 64
@@ -80,12 +82,33 @@ def _symbol_table(frequencies: np.ndarray) -> np.ndarray:
     return table[lower]
 
 
-def fit(texts: DataFrame, escape: str = "c", least: int = 8) -> ContextModel:
+def _frequent(counts: DataFrame, least: int, most: int) -> DataFrame:
+    """Counts of every symbol after each frequent context of each length (``order``), from those of whole runs.
+
+    A context is frequent if it occurs ``least`` times and makes up one in ``most`` of all
+    places of some class. So each length has at most ``most`` contexts a class.
+    """
+    counts = materialize(counts.sparkSession, counts, "context_counts")
+    totals = {row["class"]: row["n"] for row in counts.groupBy("class").agg(F.sum("n").alias("n")).collect()}
+    shorter = F.array(*(F.col("run").bitwiseAND((1 << (order + 1) * _BITS) - 1) for order in range(ORDER + 1)))
+    after = (counts.select("class", "n", F.posexplode(shorter).alias("order", "run"))
+             .groupBy("class", "order", "run").agg(F.sum("n").alias("n")))
+    context = Window.partitionBy("order", F.shiftright("run", _BITS))
+    frequent = F.lit(False)
+    for name, total in totals.items():
+        frequent |= F.sum(F.when(F.col("class") == name, F.col("n")).otherwise(0)).over(context) * most >= total
+    often = (F.col("order") == 0) | (frequent & (F.sum("n").over(context) >= least))
+    return after.withColumn("often", often).where("often").drop("often")
+
+
+def fit(texts: DataFrame, escape: str = "c", least: int = 8, most: int | None = None) -> ContextModel:
     """Fit a model on the columns ``text`` and ``class`` (rows with a null are left out).
 
     ``escape`` "c" gives each context the escape probability of prediction by partial
     matching (method C, with exclusion); "interpolated" mixes each context with the next
-    shorter one (Witten-Bell). Contexts seen fewer than ``least`` times are not kept.
+    shorter one (Witten-Bell). Contexts seen fewer than ``least`` times are not kept. With
+    ``most``, neither are those that make up less than one in ``most`` of each class, which
+    bounds the model however many texts it learns from.
     """
     texts = texts.where(F.col("text").isNotNull() & F.col("class").isNotNull()).select("text", "class")
 
@@ -118,12 +141,18 @@ def fit(texts: DataFrame, escape: str = "c", least: int = 8) -> ContextModel:
 
     kind = texts.schema["class"].dataType.simpleString()
     counts = (texts.mapInArrow(runs, f"class {kind}, run long, n long").groupBy("class", "run")
-              .agg(F.sum("n").alias("n")).where(F.col("n") >= 2).toArrow().combine_chunks())
+              .agg(F.sum("n").alias("n")).where(F.col("n") >= 2))
+    counts = (_frequent(counts, least, most) if most else counts).toArrow().combine_chunks()
     labels = counts["class"].combine_chunks().dictionary_encode()
     names = labels.dictionary.to_pylist()
     classes = tuple(sorted(names))
     owner = np.array([classes.index(c) for c in names], np.int64)[labels.indices.to_numpy()]
-    return _model(classes, symbols, owner, counts["run"].to_numpy(), counts["n"].to_numpy(), escape, least)
+    found = owner, counts["run"].to_numpy(), counts["n"].to_numpy()
+    if not most:
+        return _model(classes, symbols, [found] * (ORDER + 1), escape, least)
+    orders = counts["order"].to_numpy()
+    return _model(classes, symbols, [tuple(column[orders == order] for column in found) for order in range(ORDER + 1)],
+                  escape, least)
 
 
 def _smoothed(count: np.ndarray, parent: np.ndarray, escape: str) -> np.ndarray:
@@ -137,12 +166,13 @@ def _smoothed(count: np.ndarray, parent: np.ndarray, escape: str) -> np.ndarray:
     return (1 - leave) * count / np.maximum(total, 1) + leave * rest / np.where(left > 0, left, 1)
 
 
-def _model(classes: tuple, symbols: np.ndarray, owner: np.ndarray, run: np.ndarray, n: np.ndarray,
+def _model(classes: tuple, symbols: np.ndarray, runs: list[tuple[np.ndarray, np.ndarray, np.ndarray]],
            escape: str, least: int) -> ContextModel:
-    """Build the context tree from the counts of five-symbol runs, shortest contexts first."""
+    """Build the context tree, shortest contexts first, from the class, symbols and count of runs for each length."""
     width = max(1, len(classes))
     levels, known = [np.zeros(1, np.int64)], None
     for order in range(1, ORDER + 1):
+        _, run, n = runs[order]
         context = (run >> _BITS) & ((1 << order * _BITS) - 1)
         found, back = np.unique(context, return_inverse=True)
         often = np.bincount(back, weights=n, minlength=len(found)) >= least
@@ -153,6 +183,7 @@ def _model(classes: tuple, symbols: np.ndarray, owner: np.ndarray, run: np.ndarr
     starts = np.cumsum([0, *map(len, levels)])
     probability = np.zeros((starts[-1], SYMBOLS, width), np.float32)
     for order, contexts in enumerate(levels):
+        owner, run, n = runs[order]
         context = (run >> _BITS) & ((1 << order * _BITS) - 1)
         by_context = np.argsort(context, kind="stable")
         context = context[by_context]

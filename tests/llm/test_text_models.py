@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_economics.llm import language_id, pseudo_likelihood, quality, url_filter
+from cohort_economics.llm import contexts, language_id, pseudo_likelihood, quality, url_filter
+from cohort_economics.llm.text import utf8
 from cohort_economics.sources.tables import table_path
 
 # Made-up texts that a corpus may hold by accident: none, empty, no words, no letters, very long.
@@ -116,9 +119,31 @@ def test_url_models_reject_hosts_that_only_resemble_the_listed_ones(spark):
 
 
 def test_url_examples_are_bounded(spark):
-    urls = spark.range(20_000).selectExpr("concat('host/', id) AS text", "IF(id < 19000, 'accepted', 'rejected') AS class")
-    counts = {r["class"]: r["count"] for r in url_filter.examples_of(urls, 2000).groupBy("class").count().collect()}
-    assert 1700 < counts["accepted"] < 2300 and counts["rejected"] == 1000
+    urls = spark.range(20_000).selectExpr("concat('host/', id) AS text", "IF(id < 19000, 'garden', 'casino') AS host")
+    counts = {r["class"]: r["count"] for r in url_filter.examples_of(urls).groupBy("class").count().collect()}
+    assert counts == {"accepted": 19_000, "rejected": 1000}
+
+
+def test_url_models_learn_from_every_example(spark, monkeypatch):
+    # Made-up addresses.
+    pages = spark.range(120_000).selectExpr(
+        "id AS page_id", "concat('http://', IF(id % 2 = 0, 'garden', 'casino'), id % 9, '.example.com/en/', id) AS url")
+    learnt, fit = [], contexts.fit
+    monkeypatch.setattr(contexts, "fit", lambda texts, **more: learnt.append(texts.count()) or fit(texts, **more))
+    found = url_filter.filter_urls(pages).groupBy("verdict", F.col("page_id") % 2).count().collect()
+    assert learnt == [120_000] * 2 and sorted(map(tuple, found)) == [("allow", 0, 60_000), ("block", 1, 60_000)]
+
+
+def test_frequent_contexts_keep_their_whole_counts(spark):
+    texts = spark.range(3000).selectExpr("concat('host', id % 40, '/', id * id) AS text", "IF(id % 3 = 0, 'a', 'b') AS class")
+    data, offsets = utf8(pa.array(["host7/49", "host12/900", "else"]))
+    whole = contexts.fit(texts, "interpolated", 16)
+    assert np.array_equal(contexts.fit(texts, "interpolated", 16, most=1 << 40).code_lengths(data, offsets),
+                          whole.code_lengths(data, offsets))
+    small = contexts.fit(texts, "interpolated", 16, most=20)
+    assert len(small.bits) < len(whole.bits) and len(small.bits) <= contexts.SYMBOLS * (1 + 4 * 2 * 20)
+    # After the empty context, counts are the same whichever longer ones are kept.
+    assert np.array_equal(small.bits[:contexts.SYMBOLS], whole.bits[:contexts.SYMBOLS])
 
 
 def test_likelihood_prefers_texts_in_their_own_order(spark, documents):
