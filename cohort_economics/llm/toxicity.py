@@ -14,7 +14,7 @@ therefore look the same to both.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,10 @@ from cohort_economics.llm.text import row_blocks, utf8, word_hashes
 from cohort_economics.session import materialize
 from cohort_economics.sources.tables import table_path
 
-TRAINING_TEXTS = 20_000
 WORDS = 1 << 20
 DISCOUNT = 1
+# Sets of 64 bits that mark labelled documents.
+LABEL_SETS = 1 << 20
 _GAPS = np.array([byte < 128 and not chr(byte).isalpha() for byte in range(256)])
 
 
@@ -37,70 +38,99 @@ _GAPS = np.array([byte < 128 and not chr(byte).isalpha() for byte in range(256)]
 class ToxicityModel:
     """Words as sorted hashes, how much likelier each is in toxic texts, and where toxicity begins.
 
-    ``ratios`` are differences of log probabilities; ``unknown`` is that of all other words.
+    ``ratios`` are differences of log probabilities; ``unknown`` is that of words seen at most
+    once per class. In a large vocabulary the less frequent words are not sent to every task:
+    the table ``others`` has each ``word`` with its ``own`` ratio.
     """
 
     words: np.ndarray
     ratios: np.ndarray
     unknown: float
     threshold: float = 0.0
+    others: DataFrame | None = None
 
-    def highest_ratios(self, column: pa.Array) -> np.ndarray:
-        """Per text, the difference of both models' log-likelihoods per word where it is highest; 0 without words."""
+    def highest_ratios(self, column: pa.Array, missing: float | None = None) -> tuple[np.ndarray, pa.ListArray]:
+        """Per text, the highest difference of both models' log-likelihoods of a word, and its words not in ``words``.
+
+        Those count as ``missing``, or else as ``unknown``. A text without words has 0. The
+        words are only listed, once each, if ``missing`` is given.
+        """
         data, offsets = utf8(column)
-        out = np.zeros(len(offsets) - 1)
+        out, ends = np.zeros(len(offsets) - 1), np.zeros(len(offsets), np.int64)
+        listed = [np.zeros(0, np.int64)]
         for first, last in row_blocks(offsets):
             words, bounds = word_hashes(data, offsets[first:last + 1], _GAPS)
-            if not len(words):
-                continue
-            ratio = np.full(len(words), self.unknown)
+            ratio, known = np.full(len(words), self.unknown if missing is None else missing), np.zeros(len(words), bool)
             if len(self.words):
                 place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-                ratio = np.where(self.words[place] == words, self.ratios[place], ratio)
+                known = self.words[place] == words
+                ratio = np.where(known, self.ratios[place], ratio)
             filled = np.flatnonzero(np.diff(bounds))
-            out[first + filled] = np.maximum.reduceat(ratio, bounds[filled])
-        return out
+            if len(filled):
+                out[first + filled] = np.maximum.reduceat(ratio, bounds[filled])
+            ends[first + 1:last + 1] = ends[first]
+            if missing is not None and not known.all():
+                text = np.repeat(np.arange(last - first), np.diff(bounds))[~known]
+                order = np.lexsort((words[~known], text))
+                text, words = text[order], words[~known][order]
+                new = np.concatenate([[True], (text[1:] != text[:-1]) | (words[1:] != words[:-1])])
+                listed.append(words[new].view(np.int64))
+                ends[first + 1:last + 1] += np.cumsum(np.bincount(text[new], minlength=last - first))
+        return out, pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(listed)))
+
+
+def _with_ratios(counted: DataFrame) -> tuple[DataFrame, float] | None:
+    """Words with their log ratio of toxic to ordinary probability, and that of unknown words; None without both classes.
+
+    ``counted`` has every word with its counts ``ordinary`` and ``toxic``. Words seen at most
+    once per class have the ratio of unknown ones and are left out.
+    """
+    names = ("ordinary", "toxic")
+    seen = counted.agg(*(F.sum(name).alias(name) for name in names),
+                       *(F.count_if(F.col(name) > 0).alias(f"{name}_words") for name in names)).first()
+    if not seen["ordinary"] or not seen["toxic"]:
+        return None
+    freed = {name: DISCOUNT * seen[f"{name}_words"] / seen[name] for name in names}
+    classes = sum((F.col(name) > 0).cast("int") for name in names)
+    shared = classes / float(sum(seen[f"{name}_words"] for name in names))
+    ordinary, toxic = (F.greatest(F.col(name) - DISCOUNT, F.lit(0)) / float(seen[name]) + freed[name] * shared for name in names)
+    often = (F.col("ordinary") > DISCOUNT) | (F.col("toxic") > DISCOUNT)
+    return (counted.where(often).select("word", (F.col("ordinary") + F.col("toxic")).alias("n"),
+                                        F.log(toxic / ordinary).alias("ratio")),
+            float(np.log(freed["toxic"] / freed["ordinary"])))
 
 
-def _log_ratios(counts: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, float]:
-    """Log ratio of toxic to ordinary probability for words with these counts per class, and for unknown words.
+def _threshold(ratios: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> float:
+    """The ratio that parts toxic from ordinary texts with the fewest errors, in the middle of the widest gap.
 
-    ``others`` has, per class, the number of words that are not in ``counts``; each has been seen once.
+    ``ordinary`` and ``toxic`` tell how many texts have each of the different ratios.
     """
-    seen = counts.sum(0) + others
-    freed = (np.minimum(counts, DISCOUNT).sum(0) + others * min(DISCOUNT, 1)) / seen
-    classes = (counts > 0).sum(1)
-    shared = classes / (classes.sum() + others.sum())
-    chance = np.maximum(counts - DISCOUNT, 0) / seen + freed * shared[:, None]
-    return np.log(chance[:, 1] / chance[:, 0]), float(np.log(freed[1] / freed[0]))
-
-
-def _threshold(ratios: np.ndarray, toxic: np.ndarray) -> float:
-    """The ratio that parts toxic from ordinary texts with the fewest errors, in the middle of the widest gap."""
     order = np.argsort(ratios)
-    ratios, toxic = ratios[order], toxic[order]
+    ratios, ordinary, toxic = ratios[order], ordinary[order], toxic[order]
     edges = np.concatenate([[ratios[0] - 1], ratios, [ratios[-1] + 1]])
-    errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum((~toxic)[::-1])[::-1], [0]])
+    errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(ordinary[::-1])[::-1], [0]])
     gaps = np.diff(edges)
-    errors = np.where(gaps > 0, errors, len(toxic) + 1)
     best = np.flatnonzero(errors == errors.min())
     best = best[np.argmax(gaps[best])]
     return float((edges[best] + edges[best + 1]) / 2)
 
 
-def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> ToxicityModel | None:
+def train(documents: DataFrame, labels: DataFrame | None = None, words: int = WORDS) -> ToxicityModel | None:
     """Learn from the columns ``doc_id``, ``text`` and ``toxic`` (0 or 1); None without examples of both.
 
-    A sample of about ``texts`` labelled texts, used whole, bounds the work; a text belongs
-    to it by a hash of its id. Four fifths of them give the counts, and the rest, which the
-    models have not seen, the threshold. Tasks get the ``WORDS`` words with the highest
-    counts. Rows with a null text or label teach nothing.
+    ``labels`` is a table of ``doc_id`` and ``toxic``, if the documents lack the latter.
+
+    Four fifths of the labelled texts give the counts, and the rest, which the models have
+    not seen, the threshold; a hash of the id decides. Tasks get the ``words`` words with the
+    highest counts; the others stay a table, which is joined to the texts. Rows with a null
+    text or label teach nothing.
     """
-    labelled = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    share = min(1.0, texts / max(1, labelled.count()))
-    dice = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(5_000_000))
-    sample = labelled.select("text", F.col("toxic").cast("int").alias("toxic"), dice.alias("dice")).where(
-        F.col("dice") < int(np.ceil(share * 1_000_000)) * 5)
+    spark, documents = documents.sparkSession, documents.where(F.col("text").isNotNull())
+    checks = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(5_000_000)) % 5 == 0
+
+    def labelled(rows: DataFrame, column: str) -> DataFrame:
+        rows = rows if labels is None else rows.join(labels, "doc_id")
+        return rows.where(F.col("toxic").isin(0, 1)).select(column, F.col("toxic").cast("int").alias("toxic"))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,52 +144,64 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> ToxicityModel | N
                     "toxic": np.repeat(toxic[first:last], np.diff(bounds)),
                     "word": words.view(np.int64), "before": before[:len(words)].view(np.int64)})
 
-    counted = materialize(labelled.sparkSession, sample.where("dice % 5 <> 0").select("text", "toxic").mapInArrow(pairs, "toxic int, word long, before long")
-                          .distinct().groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"),
-                                                          F.count_if(F.col("toxic") == 1).alias("toxic")), "toxicity_words")
-    often = (F.col("ordinary") > DISCOUNT) | (F.col("toxic") > DISCOUNT)
-    found = counted.where(often).orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "word").limit(WORDS).toArrow()
-    totals = counted.agg(F.sum("ordinary"), F.sum("toxic")).first()
-    if not totals[0] or not totals[1]:
+    counted = (labelled(documents.where(~checks), "text").mapInArrow(pairs, "toxic int, word long, before long")
+               .distinct().groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"),
+                                               F.count_if(F.col("toxic") == 1).alias("toxic")))
+    rated = _with_ratios(materialize(spark, counted, "toxicity_words"))
+    if not rated:
         return None
-    words = found["word"].to_numpy().view(np.uint64)
-    counts = np.stack([found["ordinary"].to_numpy(), found["toxic"].to_numpy()], 1).astype(float).reshape(-1, 2)
-    ratios, unknown = _log_ratios(counts, np.array(totals, float) - counts.sum(0))
-    order = np.argsort(words)
-    model = ToxicityModel(words[order], ratios[order], unknown)
-    checked = _rated(sample.where("dice % 5 = 0").select("text", "toxic"), model).select("toxic", "ratio").toArrow()
-    if not len(checked):
-        return model
-    return ToxicityModel(model.words, model.ratios, unknown, _threshold(
-        checked["ratio"].to_numpy(), checked["toxic"].to_numpy() == 1))
-
-
-def _rated(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the column ``ratio``, the highest log ratio per word."""
-    shared = shared_value(documents.sparkSession, model)
-    names = documents.columns
+    known, unknown = rated
+    found, others = known.orderBy(F.desc("n"), "word").limit(words).toArrow(), None
+    if len(found) == words:
+        last = found.slice(words - 1).to_pylist()[0]
+        others = known.where((F.col("n") < last["n"]) | (F.col("n") == last["n"]) & (F.col("word") > last["word"]))
+        others = None if others.isEmpty() else others.select("word", F.col("ratio").alias("own"))
+    hashes = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    model = ToxicityModel(hashes[order], found["ratio"].to_numpy()[order], unknown, others=others)
+    # Rated before they get their labels, so that the join need not move the texts.
+    checked = labelled(_rated(documents.where(checks), model, keep_text=False), "ratio").groupBy("ratio").agg(
+        F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic")).toArrow()
+    return replace(model, threshold=_threshold(*(checked[name].to_numpy() for name in ("ratio", "ordinary", "toxic")))) \
+        if len(checked) else model
+
+
+def _rated(documents: DataFrame, model: ToxicityModel, keep_text: bool = True) -> DataFrame:
+    """Add the column ``ratio``, the highest log ratio of a word."""
+    shared = shared_value(documents.sparkSession, replace(model, others=None))
+    names, missing = documents.columns, None if model.others is None else -np.inf
+    kept = [name for name in names if keep_text or name != "text"]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ratio = shared.value.highest_ratios(batch.column(names.index("text")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ratio)], [*names, "ratio"])
-
-    kinds = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in documents.schema.fields)
-    return documents.mapInArrow(rate, f"{kinds}, ratio double")
-
-
-def toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
+            ratio, listed = shared.value.highest_ratios(batch.column(names.index("text")), missing)
+            yield pa.RecordBatch.from_arrays([*(batch.column(names.index(name)) for name in kept), pa.array(ratio), listed],
+                                             [*kept, "ratio", "_others"])
+
+    columns = [f"`{name.replace('`', '``')}`" for name in kept]
+    kinds = "".join(f"{column} {documents.schema[name].dataType.simpleString()}, " for column, name in zip(columns, kept))
+    rated = documents.mapInArrow(rate, f"{kinds}ratio double, _others array<long>")
+    if model.others is None:
+        return rated.drop("_others")
+    # Stored, so that each text has one number however often its rows are read.
+    rated = materialize(documents.sparkSession, rated.withColumn("_text", F.monotonically_increasing_id()), "rated_texts")
+    own = (rated.select("_text", F.explode("_others").alias("word")).join(model.others, "word", "left")
+           .groupBy("_text").agg(F.max(F.coalesce("own", F.lit(model.unknown))).alias("_own")))
+    return rated.join(own, "_text", "left").select(*columns, F.greatest("ratio", "_own").alias("ratio"))
+
+
+def toxicity(documents: DataFrame, model: ToxicityModel | None, keep_text: bool = True) -> DataFrame:
     """Add ``toxicity``, the chance from 0 to 1 that a text is toxic, to documents with a ``text`` column.
 
     0.5 lies at the model's threshold. Null texts and texts without a letter have the ratio
     0, like texts of words that both classes use alike. Without a model every text gets 0.
-    A column of the same name is replaced.
+    A column of the same name is replaced. ``keep_text`` tells whether the result has the texts.
     """
     documents = documents.drop("toxicity")
     if model is None:
-        return documents.withColumn("toxicity", F.lit(0.0))
+        return documents.drop(*([] if keep_text else ["text"])).withColumn("toxicity", F.lit(0.0))
     renamed = documents.withColumnRenamed("ratio", "_own_ratio") if "ratio" in documents.columns else documents
-    rated = _rated(renamed, model).withColumn("toxicity", _chance(F.col("ratio") - model.threshold)).drop("ratio")
+    rated = _rated(renamed, model, keep_text).withColumn("toxicity", _chance(F.col("ratio") - model.threshold)).drop("ratio")
     return rated.withColumnRenamed("_own_ratio", "ratio")
 
 
@@ -167,11 +209,16 @@ def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def labelled_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Documents with a toxicity label that are not held out: doc_id, text, toxic."""
-    documents = spark.read.parquet(table_path(base, "documents")).select("doc_id", "text")
-    labels = spark.read.parquet(table_path(base, "labels")).select("doc_id", "toxic")
-    return documents.join(labels.where(F.col("toxic").isNotNull() & ~is_held_out("doc_id")), "doc_id")
+def perhaps_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents without most of those that have no label, so that a join with the labels moves fewer texts.
+
+    A set of bits, one per hash of a labelled ``doc_id``, tells which to leave out.
+    """
+    code = F.crc32(F.col("doc_id").cast("string"))
+    place, bit = (code % LABEL_SETS).alias("_place"), (F.floor(code / LABEL_SETS).cast("int") % 64).alias("_bit")
+    sets = labels.select(place, bit).groupBy("_place").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    return (documents.select("*", place, bit).join(F.broadcast(sets), "_place")
+            .where(F.getbit("_bits", F.col("_bit")) == 1).select(documents.columns))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
@@ -180,6 +227,8 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     Documents with ``held_out`` take no part in training, so their predictions measure accuracy.
     """
     documents = spark.read.parquet(table_path(base, "documents")).select("doc_id", "text")
-    return toxicity(documents, train(labelled_documents(spark, base))).select(
+    labels = spark.read.parquet(table_path(base, "labels")).select("doc_id", "toxic").where(
+        F.col("toxic").isNotNull() & ~is_held_out("doc_id"))
+    return toxicity(documents, train(perhaps_labelled(documents, labels), labels), keep_text=False).select(
         "doc_id", is_held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

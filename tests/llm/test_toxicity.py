@@ -53,6 +53,28 @@ def test_words_get_the_ratio_of_plain_counting(spark):
     assert max(ratios, key=ratios.get) == "blockhead"
 
 
+def test_every_labelled_text_is_learnt_from(spark):
+    # Made-up texts: 30,000 different words, each before the same insult or greeting.
+    rows = spark.range(30_000).selectExpr(
+        "id AS doc_id", "CAST(id % 3 = 0 AS int) AS toxic",
+        "concat(translate(id, '0123456789', 'abcdefghij'), IF(id % 3 = 0, ' blockhead', ' friend')) AS text")
+    dice = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(5_000_000))
+    ratios, _ = plain_ratios([(r["text"], r["toxic"]) for r in rows.where(dice % 5 != 0).collect()])
+    model = toxicity.train(rows)
+    assert sorted(model.ratios) == pytest.approx(sorted([ratios["blockhead"], ratios["friend"]]))
+
+
+def test_words_that_tasks_do_not_hold_count_as_much(spark):
+    rows = spark.createDataFrame([(i, t, int(t in RUDE)) for i, t in enumerate((CALM + RUDE) * 10)], "doc_id long, text string, toxic int")
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate([*CALM, *RUDE, "unheard of", "unheard of blockhead", "", None, "the the"])],
+                                  "doc_id long, text string")
+    whole, small = toxicity.train(rows), toxicity.train(rows, words=2)
+    assert whole.others is None and len(small.words) == 2 and small.others.count() == len(whole.words) - 2
+    assert small.threshold == whole.threshold
+    found = [sorted((r["doc_id"], r["toxicity"]) for r in toxicity.toxicity(texts, model).collect()) for model in (whole, small)]
+    assert found[0] == found[1]
+
+
 def test_toxic_texts_are_found_on_held_out_documents(spark, small):
     base = os.path.join(os.path.dirname(small), "sf0.1")
     labels = spark.read.parquet(f"{base}/labels.parquet").where("toxic IS NOT NULL")
