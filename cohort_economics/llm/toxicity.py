@@ -115,6 +115,35 @@ def _threshold(ratios: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> f
     return float((edges[best] + edges[best + 1]) / 2)
 
 
+def with_likely_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents without most of those that have no label, with the columns ``_ordinary``, ``_toxic`` and ``_crowded``.
+
+    A hash of ``doc_id`` gives each id a bit in sets that every task gets. Where no other id
+    has the same bit, the first two columns tell the document's labels, and its text need not
+    move to them. Otherwise ``_crowded`` holds, and only a join with ``labels`` can tell.
+    """
+    code = F.crc32(F.col("doc_id").cast("string"))
+    place, bit = (code % LABEL_SETS).alias("_place"), (F.floor(code / LABEL_SETS) % 64).cast("int").alias("_bit")
+    ids = labels.select("doc_id", "toxic").unionByName(documents.select("doc_id", F.lit(None).cast("int").alias("toxic")))
+    marks = ids.select("*", place, bit).groupBy("_place", "_bit").agg(
+        F.count_if(F.col("toxic") == 0).alias("_ordinary"), F.count_if(F.col("toxic") == 1).alias("_toxic"),
+        (F.min("doc_id") != F.max("doc_id")).cast("int").alias("_crowded"))
+    names = ("_ordinary", "_toxic", "_crowded")
+    sets = marks.where("_ordinary + _toxic > 0").groupBy("_place").agg(
+        *(F.expr(f"bit_or(if({name} > 0, shiftleft(1L, _bit), 0L))").alias(name) for name in names))
+    return (documents.select("*", place, bit).join(F.broadcast(sets), "_place")
+            .select(*documents.columns, *((F.getbit(name, F.col("_bit")) == 1).alias(name) for name in names))
+            .where("_ordinary OR _toxic"))
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The columns ``text`` and ``toxic`` for documents from ``with_likely_labels``; few texts move."""
+    classes = F.expr("filter(array(if(_ordinary, 0, null), if(_toxic, 1, null)), c -> c IS NOT NULL)")
+    joined = documents.where("_crowded").join(labels.where(F.col("toxic").isin(0, 1)), "doc_id")
+    return (documents.where("NOT _crowded").select("text", F.explode(classes).alias("toxic"))
+            .unionByName(joined.select("text", F.col("toxic").cast("int").alias("toxic"))))
+
+
 def train(documents: DataFrame, labels: DataFrame | None = None, words: int = WORDS) -> ToxicityModel | None:
     """Learn from the columns ``doc_id``, ``text`` and ``toxic`` (0 or 1); None without examples of both.
 
@@ -128,6 +157,9 @@ def train(documents: DataFrame, labels: DataFrame | None = None, words: int = WO
     spark, documents = documents.sparkSession, documents.where(F.col("text").isNotNull())
     checks = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(5_000_000)) % 5 == 0
 
+    if labels is not None:
+        documents = with_likely_labels(documents, labels)
+
     def labelled(rows: DataFrame, column: str) -> DataFrame:
         rows = rows if labels is None else rows.join(labels, "doc_id")
         return rows.where(F.col("toxic").isin(0, 1)).select(column, F.col("toxic").cast("int").alias("toxic"))
@@ -144,7 +176,9 @@ def train(documents: DataFrame, labels: DataFrame | None = None, words: int = WO
                     "toxic": np.repeat(toxic[first:last], np.diff(bounds)),
                     "word": words.view(np.int64), "before": before[:len(words)].view(np.int64)})
 
-    counted = (labelled(documents.where(~checks), "text").mapInArrow(pairs, "toxic int, word long, before long")
+    taught = documents.where(~checks)
+    texts = labelled(taught, "text") if labels is None else labelled_texts(taught, labels)
+    counted = (texts.mapInArrow(pairs, "toxic int, word long, before long")
                .distinct().groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"),
                                                F.count_if(F.col("toxic") == 1).alias("toxic")))
     rated = _with_ratios(materialize(spark, counted, "toxicity_words"))
@@ -209,18 +243,6 @@ def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def perhaps_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents without most of those that have no label, so that a join with the labels moves fewer texts.
-
-    A set of bits, one per hash of a labelled ``doc_id``, tells which to leave out.
-    """
-    code = F.crc32(F.col("doc_id").cast("string"))
-    place, bit = (code % LABEL_SETS).alias("_place"), (F.floor(code / LABEL_SETS).cast("int") % 64).alias("_bit")
-    sets = labels.select(place, bit).groupBy("_place").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
-    return (documents.select("*", place, bit).join(F.broadcast(sets), "_place")
-            .where(F.getbit("_bits", F.col("_bit")) == 1).select(documents.columns))
-
-
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score, predicted.
 
@@ -229,6 +251,6 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     documents = spark.read.parquet(table_path(base, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(base, "labels")).select("doc_id", "toxic").where(
         F.col("toxic").isNotNull() & ~is_held_out("doc_id"))
-    return toxicity(documents, train(perhaps_labelled(documents, labels), labels), keep_text=False).select(
+    return toxicity(documents, train(documents, labels), keep_text=False).select(
         "doc_id", is_held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -64,6 +64,18 @@ def test_every_labelled_text_is_learnt_from(spark):
     assert sorted(model.ratios) == pytest.approx(sorted([ratios["blockhead"], ratios["friend"]]))
 
 
+@pytest.mark.parametrize("sets", [1, toxicity.LABEL_SETS])
+def test_texts_get_their_labels_without_moving(spark, monkeypatch, sets):
+    monkeypatch.setattr(toxicity, "LABEL_SETS", sets)
+    rows = spark.createDataFrame([(i, f"text {i}") for i in [*range(300), None]], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 200, 5)] + [(0, 1), (1, None), (2, 7), (None, 1), (900, 1)],
+                                   "doc_id long, toxic int")
+    marked = toxicity.with_likely_labels(rows, labels)
+    found = {(row.text, row.toxic) for row in toxicity.labelled_texts(marked, labels).collect()}
+    assert found == {(f"text {i}", i % 2) for i in range(0, 200, 5)} | {("text 0", 1)}
+    assert marked.where("_crowded").count() == (0 if sets > 1 else marked.count())
+
+
 def test_words_that_tasks_do_not_hold_count_as_much(spark):
     rows = spark.createDataFrame([(i, t, int(t in RUDE)) for i, t in enumerate((CALM + RUDE) * 10)], "doc_id long, text string, toxic int")
     texts = spark.createDataFrame([(i, t) for i, t in enumerate([*CALM, *RUDE, "unheard of", "unheard of blockhead", "", None, "the the"])],
